@@ -34,7 +34,16 @@ from cograph.session import checkpoint
 WORD_BITS = 64
 BUCKET_SOURCES = 4096
 
-_BITS_OF = F.expr(f"filter(sequence(0, {WORD_BITS - 1}), b -> (shiftright(mask, b) & 1) = 1)")
+
+
+def _bits_of(mask: str = "mask"):
+    """Array column of the set bit numbers of a long mask."""
+    return F.expr(f"filter(sequence(0, {WORD_BITS - 1}), b -> (shiftright({mask}, b) & 1) = 1)")
+
+
+def _one_bit(bit: str):
+    """Long with only bit number ``bit`` set."""
+    return F.expr(f"shiftleft(CAST(1 AS BIGINT), {bit})")
 
 
 def _bit_is_set(mask: str, bit: str):
@@ -89,7 +98,7 @@ def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
     """
     words = _checkpoint(assign_words(sources))
     seeds = words.groupBy(F.col("source").alias("account_id"), "word") \
-        .agg(F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), F.col("bit"))).alias("mask"))
+        .agg(F.bit_or(_one_bit("bit")).alias("mask"))
     seeds = _checkpoint(seeds)
     level_tables = [seeds.withColumn("level", F.lit(0))]
     seen = seeds
@@ -104,11 +113,11 @@ def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
         if open_q is not None:
             active = (open_q.filter(F.col("max_depth") >= level)
                       .groupBy("word")
-                      .agg(F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), F.col("bit")))
+                      .agg(F.bit_or(_one_bit("bit"))
                            .alias("active")))
             frontier = (frontier.join(active, "word")
                         .select("account_id", "word",
-                                (F.col("mask") & F.col("active")).alias("mask"))
+                                F.col("mask").bitwiseAND(F.col("active")).alias("mask"))
                         .filter(F.col("mask") != 0))
         by_match = (frontier.join(edges, "account_id")
                     .groupBy("match_id", "word").agg(F.bit_or("mask").alias("mask")))
@@ -116,7 +125,8 @@ def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
                  .groupBy("account_id", "word").agg(F.bit_or("mask").alias("reach")))
         new = (reach.join(seen.withColumnRenamed("mask", "seen"), ["account_id", "word"], "left")
                .select("account_id", "word",
-                       (F.col("reach") & ~F.coalesce(F.col("seen"), F.lit(0).cast("bigint")))
+                       F.col("reach").bitwiseAND(
+                           F.bitwise_not(F.coalesce(F.col("seen"), F.lit(0).cast("bigint"))))
                        .alias("mask"))
                .filter(F.col("mask") != 0))
         new = _checkpoint(new)
@@ -150,7 +160,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> D
     """
     search = multi_source_search(edges, sources, max_depth)
     bits = search.levels.select("account_id", "word", "level",
-                                F.explode(_BITS_OF).alias("bit"))
+                                F.explode(_bits_of()).alias("bit"))
     return (bits.join(search.words, ["word", "bit"])
             .select("source", "account_id", F.col("level").cast("int").alias("hops")))
 
