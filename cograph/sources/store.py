@@ -31,7 +31,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p.suffix("/_SUCCESS")))
 
 
-def write_table(df: DataFrame, path: str) -> str:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet at ``path`` atomically; an existing table is kept.
 
     Returns the path.  Call sites that want to replace a table write a new
@@ -41,7 +41,10 @@ def write_table(df: DataFrame, path: str) -> str:
     if exists(spark, path):
         return path
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(staging)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
     fs, target = _fs(spark, path)
     _, src = _fs(spark, staging)
     parent = target.getParent()
