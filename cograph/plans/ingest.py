@@ -104,7 +104,7 @@ def ingest_lines(lines: DataFrame, fmt: U.UploadFormat, target: str) -> tuple[Da
     return good, rejects
 
 
-def _ingest(spark: SparkSession, base_dir: str, table: str, fmt: U.UploadFormat,
+def ingest_table(spark: SparkSession, base_dir: str, table: str, fmt: U.UploadFormat,
             job: str) -> tuple[DataFrame, DataFrame]:
     lines = T.read_table(spark, base_dir, table)
     return ingest_lines(lines, fmt, work_dir(spark, f"uploads/{job}"))
@@ -112,7 +112,7 @@ def _ingest(spark: SparkSession, base_dir: str, table: str, fmt: U.UploadFormat,
 
 def ingest_match_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good typed rows of the uploaded match files; bad lines quarantined."""
-    return _ingest(spark, base_dir, "match_file_lines", U.MATCH_FORMAT, "match")[0]
+    return ingest_table(spark, base_dir, "match_file_lines", U.MATCH_FORMAT, "match")[0]
 
 
 def match_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def match_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_player_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good typed rows of the uploaded player files; bad lines quarantined."""
-    return _ingest(spark, base_dir, "player_file_lines", U.PLAYER_FORMAT, "player")[0]
+    return ingest_table(spark, base_dir, "player_file_lines", U.PLAYER_FORMAT, "player")[0]
 
 
 def player_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,14 +174,14 @@ WHERE rn = 1 AND duration > 2000 AND radiant_win
 
 def scan_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """From uploaded match files to the count of long radiant wins."""
-    good, _ = _ingest(spark, base_dir, "match_file_lines", U.MATCH_FORMAT, "scan_count")
+    good, _ = ingest_table(spark, base_dir, "match_file_lines", U.MATCH_FORMAT, "scan_count")
     latest = U.latest_upload_per_key(good, ["match_id"])
     return (latest.filter((F.col("duration") > 2000) & F.col("radiant_win"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def _upload_edges(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
-    good, _ = _ingest(spark, base_dir, "player_file_lines", U.PLAYER_FORMAT, job)
+    good, _ = ingest_table(spark, base_dir, "player_file_lines", U.PLAYER_FORMAT, job)
     return good.filter(F.col("account_id").isNotNull()).select("match_id", "account_id")
 
 
