@@ -44,6 +44,7 @@ def mid_dir() -> str:
 def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='duck-', dir='/tmp')}'")
     for name in TABLES:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
