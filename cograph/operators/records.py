@@ -34,8 +34,10 @@ def player_records(match_players: DataFrame) -> DataFrame:
 def current_matches(matches: DataFrame) -> DataFrame:
     """Latest received version of each match, outcome text read as boolean.
 
-    The version with the greatest ``ingested_at`` wins; versions tied on it
-    are exact copies, so taking the largest whole row is deterministic.
+    The version with the greatest ``ingested_at`` wins.  Versions tied on it
+    should be exact copies; when a feed breaks that, the largest whole row
+    (columns compared in order, a null below any value) wins, so the result
+    never depends on row order.
     """
     rest = [c for c in MATCH_COLUMNS if c not in ("match_id", "ingested_at")]
     latest = (matches

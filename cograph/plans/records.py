@@ -21,7 +21,14 @@ OUTCOME_SQL = ("CASE WHEN lower(trim(radiant_win)) = 'true' THEN TRUE "
 
 CURRENT_MATCHES_SQL = f"""
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY ingested_at DESC) AS rn
+  SELECT *, row_number() OVER (
+    PARTITION BY match_id
+    ORDER BY ingested_at DESC, start_time DESC NULLS LAST, duration DESC NULLS LAST,
+             tower_status_radiant DESC NULLS LAST, tower_status_dire DESC NULLS LAST,
+             barracks_status_dire DESC NULLS LAST, barracks_status_radiant DESC NULLS LAST,
+             first_blood_time DESC NULLS LAST, game_mode DESC NULLS LAST,
+             radiant_win DESC NULLS LAST, negative_votes DESC NULLS LAST,
+             positive_votes DESC NULLS LAST, cluster DESC NULLS LAST) AS rn
   FROM matches)
 SELECT match_id, start_time, duration, tower_status_radiant, tower_status_dire,
        barracks_status_dire, barracks_status_radiant, first_blood_time, game_mode,
