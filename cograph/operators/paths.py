@@ -76,11 +76,14 @@ class Search:
     ``levels``: (account_id, word, level, mask) - the sources (as bits of
     ``word``) whose shortest distance to the account is exactly ``level``;
     level 0 holds each source itself.  ``words``: (source, word, bit).
+    ``match_levels`` (kept on request): (match_id, word, level, mask) - the
+    sources with an account at exactly ``level`` in the match.
     """
 
     levels: DataFrame
     words: DataFrame
     depth: int
+    match_levels: DataFrame | None = None
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -88,13 +91,15 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
-                        targets: DataFrame | None = None) -> Search:
+                        targets: DataFrame | None = None,
+                        keep_match_levels: bool = False) -> Search:
     """Breadth-first levels from every source up to ``max_depth`` hops.
 
     ``edges``: (match_id, account_id), distinct.  ``sources``: (source).
     ``targets`` (optional): (source, target, max_depth) questions; once every
     question of a source is answered, or beyond its depth, the source stops
     expanding, and the search ends when no question is open.
+    ``keep_match_levels`` keeps the per-level match masks for rebuilding paths.
     """
     words = _checkpoint(assign_words(sources))
     seeds = words.groupBy(F.col("source").alias("account_id"), "word") \
@@ -108,6 +113,7 @@ def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
         open_q = _checkpoint(
             targets.join(words, "source")
             .select("source", "target", "max_depth", "word", "bit").distinct())
+    match_tables = []
     depth = 0
     for level in range(1, max_depth + 1):
         if open_q is not None:
@@ -121,6 +127,9 @@ def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
                         .filter(F.col("mask") != 0))
         by_match = (frontier.join(edges, "account_id")
                     .groupBy("match_id", "word").agg(F.bit_or("mask").alias("mask")))
+        if keep_match_levels:
+            by_match = _checkpoint(by_match)
+            match_tables.append(by_match.withColumn("level", F.lit(level - 1)))
         reach = (by_match.join(edges, "match_id")
                  .groupBy("account_id", "word").agg(F.bit_or("mask").alias("reach")))
         new = (reach.join(seen.withColumnRenamed("mask", "seen"), ["account_id", "word"], "left")
@@ -149,8 +158,14 @@ def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
     levels = level_tables[0]
     for t in level_tables[1:]:
         levels = levels.unionByName(t)
+    match_levels = None
+    if keep_match_levels and match_tables:
+        match_levels = match_tables[0]
+        for t in match_tables[1:]:
+            match_levels = match_levels.unionByName(t)
+        match_levels = match_levels.select("match_id", "word", "level", "mask")
     return Search(levels=levels.select("account_id", "word", "level", "mask"),
-                  words=words, depth=depth)
+                  words=words, depth=depth, match_levels=match_levels)
 
 
 def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFrame:
@@ -197,7 +212,7 @@ def answer_routes(edges: DataFrame, requests: DataFrame, with_paths: bool = True
     max_depth = questions.agg(F.max("max_depth")).first()[0] or 0
     if max_depth > 0:
         search = multi_source_search(edges, questions.select("source"), int(max_depth),
-                                     targets=questions)
+                                     targets=questions, keep_match_levels=with_paths)
         hops = (questions.join(search.words, "source")
                 .join(search.levels.withColumnRenamed("account_id", "target"), ["target", "word"])
                 .filter(_bit_is_set("mask", "bit"))
@@ -234,7 +249,14 @@ def answer_routes(edges: DataFrame, requests: DataFrame, with_paths: bool = True
 
 
 def _rebuild_paths(edges: DataFrame, search: Search, answers: DataFrame) -> DataFrame:
-    """Walk predecessors back from each found target: one join per hop."""
+    """Walk predecessors back from each found target, two small joins per hop.
+
+    From node v at level j the predecessor match is the smallest match of v
+    whose level j - 1 mask holds the source; the predecessor account is the
+    smallest account of that one match at level j - 1.  So a step touches the
+    matches of v once and the accounts of a single match, never all accounts
+    of all matches of v.
+    """
     found = (answers.filter(F.col("hops") > 0)
              .select("src_account", "dst_account", "hops").distinct()
              .join(search.words.withColumnRenamed("source", "src_account"), "src_account"))
@@ -242,24 +264,27 @@ def _rebuild_paths(edges: DataFrame, search: Search, answers: DataFrame) -> Data
         "src_account", "dst_account", "hops", "word", "bit",
         F.col("dst_account").alias("node"), F.col("hops").alias("j"),
         F.array(_node("Player", F.col("dst_account"))).alias("path")))
-    levels = search.levels
+    levels = search.levels.select(F.col("account_id").alias("prev"), "word",
+                                  (F.col("level") + 1).alias("j"), "mask")
+    match_levels = search.match_levels.select("match_id", "word",
+                                              (F.col("level") + 1).alias("j"), "mask")
+    node_matches = edges.select(F.col("account_id").alias("node"), "match_id")
+    match_members = edges.select("match_id", F.col("account_id").alias("prev"))
     steps = found.agg(F.max("hops")).first()[0] or 0
     key = ["src_account", "dst_account", "hops"]
     for _ in range(int(steps)):
         active = cur.filter(F.col("j") > 0)
         done = cur.filter(F.col("j") == 0)
-        e1 = edges.select(F.col("account_id").alias("node"), "match_id")
-        e2 = edges.select("match_id", F.col("account_id").alias("prev"))
-        cand = (active.select(*key, "word", "bit", "node", "j").join(e1, "node")
-                .join(e2, "match_id")
-                .filter(F.col("prev") != F.col("node"))
-                .join(levels.select(F.col("account_id").alias("prev"), "word",
-                                    (F.col("level") + 1).alias("j"), "mask"),
-                      ["prev", "word", "j"])
+        via = (active.select(*key, "word", "bit", "node", "j").join(node_matches, "node")
+               .join(match_levels, ["match_id", "word", "j"])
+               .filter(_bit_is_set("mask", "bit"))
+               .groupBy(*key).agg(F.min("match_id").alias("match_id")))
+        prev = (active.select(*key, "word", "bit", "j").join(via, key)
+                .join(match_members, "match_id")
+                .join(levels, ["prev", "word", "j"])
                 .filter(_bit_is_set("mask", "bit"))
-                .groupBy(*key)
-                .agg(F.min(F.struct("match_id", "prev")).alias("p")))
-        moved = (active.join(cand, key)
+                .groupBy(*key).agg(F.min(F.struct("match_id", "prev")).alias("p")))
+        moved = (active.join(prev, key)
                  .select(*key, "word", "bit",
                          F.col("p.prev").alias("node"), (F.col("j") - 1).alias("j"),
                          F.concat("path", F.array(_node("Match", F.col("p.match_id")),
