@@ -60,22 +60,24 @@ def kmeans_clusters(points: DataFrame, cols: Sequence[str], k: int = 3, seed: in
     assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
                    featuresCol="features", predictionCol="cluster").fit(assembled)
-    assigned = model.transform(assembled).select(key, *cols, F.col("cluster").cast("int"))
+    assigned = model.transform(assembled).select(key, *cols, F.col("cluster").cast("int"),
+                                                 F.lit(1).alias("moved"))
     assigned = checkpoint(assigned)
     for _ in range(refine_rounds):
-        rows = (assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols])
+        # One pass gives both the means of the current clusters and how many
+        # points the last reassignment moved: k rows reach the driver.
+        rows = (assigned.groupBy("cluster")
+                .agg(*[F.avg(c).alias(c) for c in cols], F.sum("moved").alias("moved"))
                 .orderBy("cluster").collect())
+        if sum(r["moved"] for r in rows) == 0:
+            break
         ids = [r["cluster"] for r in rows]
         centres = [[r[c] for c in cols] for r in rows]
-        new = assigned.select(key, *cols,
-                              F.element_at(F.array(*[F.lit(i) for i in ids]),
-                                           _nearest(cols, centres) + 1).alias("next"),
-                              "cluster")
-        moved = new.filter(F.col("next") != F.col("cluster")).limit(1).count()
-        if moved == 0:
-            break
-        assigned = checkpoint(new.select(key, *cols, F.col("next").alias("cluster")))
-    return assigned
+        nearest = F.element_at(F.array(*[F.lit(i) for i in ids]), _nearest(cols, centres) + 1)
+        assigned = checkpoint(assigned.select(
+            key, *cols, nearest.alias("cluster"),
+            (nearest != F.col("cluster")).cast("int").alias("moved")))
+    return assigned.drop("moved")
 
 
 def cluster_summary(assigned: DataFrame, raw: DataFrame, key: str = "row_no",

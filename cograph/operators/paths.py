@@ -90,6 +90,15 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return checkpoint(df)
 
 
+def store_edges(edges: DataFrame) -> DataFrame:
+    """(match_id, account_id) written once to the shared folder.
+
+    A search reads its edges twice per level and a path rebuild twice per
+    step; stored, they are derived from the raw records only once.
+    """
+    return _checkpoint(edges.select("match_id", "account_id"))
+
+
 def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
                         targets: DataFrame | None = None,
                         keep_match_levels: bool = False) -> Search:
@@ -173,7 +182,7 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> D
 
     Every source has its own row with 0 hops, also without edges.
     """
-    search = multi_source_search(edges, sources, max_depth)
+    search = multi_source_search(store_edges(edges), sources, max_depth)
     bits = search.levels.select("account_id", "word", "level",
                                 F.explode(_bits_of()).alias("bit"))
     return (bits.join(search.words, ["word", "bit"])
@@ -196,6 +205,7 @@ def answer_routes(edges: DataFrame, requests: DataFrame, with_paths: bool = True
     anonymous) link to nothing.  With ``with_paths`` the answer carries one
     shortest path by the predecessor rule and its text.
     """
+    edges = store_edges(edges)
     nodes = edges.select("account_id").distinct()
     req = requests.select("request_id", "src_account", "dst_account", "max_depth")
     same = F.col("src_account").isNotNull() & (F.col("src_account") == F.col("dst_account"))
