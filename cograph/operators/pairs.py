@@ -96,11 +96,12 @@ def directed_contacts(edges: DataFrame) -> DataFrame:
     """(account_id, contact) once per match the two share, both directions."""
     members = edges.select("match_id", "account_id").distinct()
     pairs = _ordered_pairs(members.withColumn("mult", F.lit(1)))
-    forward = pairs.select("match_id", F.col("actor_a").alias("account_id"),
-                           F.col("actor_b").alias("contact"))
-    backward = pairs.select("match_id", F.col("actor_b").alias("account_id"),
-                            F.col("actor_a").alias("contact"))
-    return forward.unionByName(backward)
+    # Both directions come out of one join row, so the self-join runs once.
+    both = F.explode(F.array(
+        F.struct(F.col("actor_a").alias("account_id"), F.col("actor_b").alias("contact")),
+        F.struct(F.col("actor_b").alias("account_id"), F.col("actor_a").alias("contact"))))
+    return (pairs.select("match_id", both.alias("d"))
+            .select("match_id", "d.account_id", "d.contact"))
 
 
 def contact_counts(edges: DataFrame) -> DataFrame:
