@@ -141,10 +141,13 @@ def best_partner(distinct_edges: DataFrame) -> DataFrame:
     """For each account, the account sharing most distinct matches; ties to smaller id."""
     pairs = (_ordered_pairs(distinct_edges.withColumn("mult", F.lit(1)))
              .groupBy("actor_a", "actor_b").agg(F.count(F.lit(1)).alias("shared")))
-    both = (pairs.select(F.col("actor_a").alias("account_id"),
-                         F.col("actor_b").alias("partner"), "shared")
-            .unionByName(pairs.select(F.col("actor_b").alias("account_id"),
-                                      F.col("actor_a").alias("partner"), "shared")))
+    # Each pair counts for both of its accounts; one pass emits both rows.
+    both = (pairs.select(F.explode(F.array(
+                F.struct(F.col("actor_a").alias("account_id"),
+                         F.col("actor_b").alias("partner"), "shared"),
+                F.struct(F.col("actor_b").alias("account_id"),
+                         F.col("actor_a").alias("partner"), "shared"))).alias("d"))
+            .select("d.account_id", "d.partner", "d.shared"))
     best = both.groupBy("account_id").agg(
         F.min(F.struct((-F.col("shared")).alias("neg"), F.col("partner"))).alias("b"))
     return best.select("account_id", F.col("b.partner").alias("partner"),
