@@ -189,6 +189,23 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> D
             .select("source", "account_id", F.col("level").cast("int").alias("hops")))
 
 
+def reach_counts(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFrame:
+    """(source, reach): how many other accounts lie within ``max_depth`` hops.
+
+    Counted straight from the level masks: per word, one sum per bit
+    position, combined map-side.  No (source, account) pair is ever built.
+    """
+    search = multi_source_search(store_edges(edges), sources, max_depth)
+    reached = search.levels.filter(F.col("level") > 0)
+    per_bit = reached.groupBy("word").agg(
+        *[F.sum(F.expr(f"shiftright(mask, {b}) & 1")).alias(f"b{b}") for b in range(WORD_BITS)])
+    counts = per_bit.select("word", F.explode(F.array(
+        *[F.struct(F.lit(b).alias("bit"), F.col(f"b{b}").alias("reach"))
+          for b in range(WORD_BITS)])).alias("c")).select("word", "c.bit", "c.reach")
+    return (search.words.join(counts, ["word", "bit"], "left")
+            .select("source", F.coalesce(F.col("reach"), F.lit(0)).cast("bigint").alias("reach")))
+
+
 def _path_text(path: str = "path"):
     return F.expr(f"concat_ws(' -> ', transform({path}, n -> format_string('[%s: %d]', n.kind, n.id)))")
 

@@ -3,12 +3,14 @@
 The contact estimate comes from a HyperLogLog++ sketch with a relative
 standard deviation of 1%; small values are recounted exactly.  So match
 counts must be equal, small contact counts exact, and large ones within
-five standard deviations.
+five standard deviations.  Hop reach is counted from the search's bit masks
+and must equal the number of exact hop distances per source.
 """
 
 from __future__ import annotations
 
 from cograph.plans import pairs as QP
+from cograph.plans import paths as QG
 
 
 def test_approx_contact_counts_match_exact(spark, mid_dir):
@@ -30,3 +32,15 @@ def test_approx_top_partners_lead_with_the_exact_top_pairs(spark, small_dir):
     assert len(approx) <= 100
     counts = sorted((r["n_est"] for r in approx), reverse=True)
     assert counts[:len(exact)] == [r["n"] for r in exact]
+
+
+def test_approx_hop_reach_counts_the_exact_hop_distances(spark, small_dir):
+    hops = QG.hop_distances_from_active_accounts(spark, small_dir).collect()
+    want = {}
+    for r in hops:
+        if r["hops"] > 0:
+            want[r["source"]] = want.get(r["source"], 0) + 1
+    got = {r["account_id"]: r["reach_est"] for r in QG.approx_hop_reach(spark, small_dir).collect()}
+    assert got
+    for account, reach in got.items():
+        assert reach == want.get(account, 0)
