@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, contamination, language, passages, quality
+from cograph.llm import bpe, contamination, language, passages, personal, quality, secrets, urls
 from cograph.llm.frames import table
 
 SPAN_WORDS = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
@@ -49,3 +49,30 @@ def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repetition counts of every document, and whether it reads like its language."""
     return quality.judge_quality(table(spark, base_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document: counts, a digest of those with a known format, and all spans."""
+    found = secrets.find_secrets(table(spark, base_dir, "documents"))
+    known = [F.expr(f"size(filter(secrets, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in secrets.KINDS[:3]]
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.select("doc_id", *known, F.sha2(F.expr(listed.format("filter(secrets, s -> s.kind != 'mixed')")), 256).alias("base_sha256"),
+                        F.expr(listed.format("secrets")).alias("spans"), F.expr("size(filter(secrets, s -> s.live))").cast("long").alias("n_live"))
+
+
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page may be read, by its address."""
+    return urls.judge_urls(table(spark, base_dir, "pages"), URL_RULES)
+
+
+def personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts, a digest of that with a known format, and all spans."""
+    docs = table(spark, base_dir, "documents")
+    found = personal.find_personal_data(docs, personal.learn_labels(docs))
+    known = [F.expr(f"size(filter(spans, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}") for kind in personal.KINDS[:4]]
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.select("doc_id", *known, F.sha2(F.expr(listed.format("filter(spans, s -> s.kind != 'labelled')")), 256).alias("base_sha256"),
+                        F.expr(listed.format("spans")).alias("spans"))
