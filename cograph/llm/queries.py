@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, contamination, language, passages, personal, quality, secrets, urls
+from cograph.llm import bpe, byte_repeats, contamination, language, passages, personal, quality, secrets, urls
 from cograph.llm.frames import table
 
-SPAN_WORDS = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
+REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one has."""
     return passages.repeated_passages(table(spark, base_dir, "documents")).select(
-        "doc_id", "n_words", F.expr(SPAN_WORDS).alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+        "doc_id", "n_words", F.expr(REMOVED).alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,3 +76,10 @@ def personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     return found.select("doc_id", *known, F.sha2(F.expr(listed.format("filter(spans, s -> s.kind != 'labelled')")), 256).alias("base_sha256"),
                         F.expr(listed.format("spans")).alias("spans"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur further up."""
+    return byte_repeats.repeated_bytes(table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", F.expr(REMOVED).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
