@@ -10,10 +10,13 @@ windows there are or how long they are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.frames import order_id
+from cograph.llm.expressions import let
+from cograph.llm.frames import carried, order_id
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,7 +42,7 @@ def _anchors(benchmark: DataFrame, width: int) -> DataFrame:
                                          F.xxhash64("window").alias("hash"), F.col("item_id").cast("string").alias("item"))).alias("windows")))
 
 
-def contaminated_words(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def contaminated_words(docs: DataFrame, benchmark: DataFrame, width: int = 10, keep: Sequence[str] = ()) -> DataFrame:
     """Which words of each document lie in a window of ``width`` consecutive
     words of a benchmark item; a shorter item is one window of its own length.
 
@@ -47,13 +50,15 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     benchmark; other columns are ignored.  Returns for every document row:
     ``doc_id``, ``text``, ``n_words``, ``hits`` (positions of the words hit,
     ascending) and ``items`` (ids as text, ascending).  Null texts and texts
-    without words hit nothing.  Repeated items count once.
+    without words hit nothing.  Repeated items count once.  The columns named in
+    ``keep`` come along in the struct ``kept``.
     """
     anchors = _anchors(benchmark, width)
     small = anchors.agg(F.sum(F.size("windows"))).first()[0] or 0
     if small <= BROADCAST_WINDOWS:
         anchors = F.broadcast(anchors)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", order_id().alias("place"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", order_id().alias("place"), *carried(keep))
+    kept = [c for c in texts.columns if c == "kept"]
     # Full lower case joins more words than A-Z alone, never fewer; the hashes of the windows decide.
     scanned = texts.select("place", F.posexplode(F.split(F.lower("text"), SEPARATORS)).alias("at", "word"))
     found = (scanned.select("place", "at", F.xxhash64("word").alias("anchor")).join(anchors, "anchor")
@@ -65,9 +70,19 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     first = F.when(F.col("words")[0] == "", 1).otherwise(0)
     last = F.when((F.size("words") > 1) & (F.element_at("words", -1) == ""), 1).otherwise(0)
     return (texts.join(found, "place", "left")
-            .select("doc_id", "text", "found", _words(F.col("text")).alias("words"))
-            .select("doc_id", "text", (F.size("words") - first - last).cast("long").alias("n_words"), first.alias("first"),
+            .select("doc_id", "text", *kept, "found", _words(F.col("text")).alias("words"))
+            .select("doc_id", "text", *kept, (F.size("words") - first - last).cast("long").alias("n_words"), first.alias("first"),
                     F.when(F.col("found").isNotNull(), hits).alias("hits"))
-            .select("doc_id", "text", "n_words",
+            .select("doc_id", "text", *kept, "n_words",
                     F.expr("coalesce(array_sort(array_distinct(flatten(transform(hits, h -> sequence(h.start - first, h.start - first + h.length - 1))))), array())").alias("hits"),
                     F.expr("coalesce(array_sort(array_distinct(hits.item)), array())").alias("items")))
+
+
+def without_hits(text: str, hits: str) -> Column:
+    """The text in a column without the words at the positions in ``hits`` and
+    what separates each from the word before it."""
+    word = SEPARATORS.replace("[", "[^", 1)
+    parts = F.regexp_extract_all(F.col(text), F.lit(f"(?:{SEPARATORS})?{word}"), F.lit(0))
+    cut = let(parts, lambda p: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(p) - 1), F.col(hits)), lambda i: F.get(p, i)), ""))
+    return F.when(F.size(hits) > 0, cut).otherwise(F.col(text))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cograph.session import work_dir
 
@@ -28,3 +31,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def carried(keep: Sequence[str]) -> list[Column]:
+    """Columns to hand through an operator unchanged, packed into ``kept`` where
+    their names can't clash with the operator's own."""
+    return [F.struct(*keep).alias("kept")] if keep else []
+
+
+def with_carried(schema: str, source: DataFrame) -> StructType:
+    """``schema``, and ``kept`` if ``source`` has it."""
+    found = StructType.fromDDL(schema)
+    return found.add(source.schema["kept"]) if "kept" in source.columns else found

@@ -10,7 +10,7 @@ counts, and the driver receives one number per language and trigram bucket.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.llm import hashing as H
+from cograph.llm.frames import carried, with_carried
 
 BUCKETS = 1 << 15
 EXHAUSTIVE_UP_TO = 6  # languages; more get random codes
@@ -91,11 +92,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, codes, np.asarray(weights), trust / max(trust.sum(), 1e-9) * len(trust))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float = 0.2) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float = 0.2, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for every row.
 
     A null text, one without a letter, and any text under a model that has
-    learned no language are ``und`` with score 0.  Only ``text`` is judged.
+    learned no language are ``und`` with score 0.  Only ``text`` is judged.  The
+    columns named in ``keep`` come along in the struct ``kept``.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +117,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float
             order = np.sort(odds, axis=1)
             lead = order[:, -1] - (order[:, -2] if odds.shape[1] > 1 else 0)
             known = np.asarray(chunk.rows.column("has_letter"))
+            kept = [c for c in ("kept",) if c in chunk.rows.schema.names]
             yield pa.RecordBatch.from_arrays([
                 chunk.rows.column("doc_id"), pa.array(names[np.where(known, odds.argmax(axis=1), -1)], pa.string()),
                 pa.array(np.where(known, order[:, -1], 0.0)), pa.array(~known | (lead < least_lead)),
-            ], ["doc_id", "lang_pred", "score", "ambiguous"])
+                *map(chunk.rows.column, kept),
+            ], ["doc_id", "lang_pred", "score", "ambiguous", *kept])
 
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if model.languages else F.lit(False)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", known.alias("has_letter"))
+    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", known.alias("has_letter"), *carried(keep))
     if not model.languages:
-        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
-    return texts.mapInArrow(judge, "doc_id long, lang_pred string, score double, ambiguous boolean")
+        return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"),
+                            *[c for c in texts.columns if c == "kept"])
+    return texts.mapInArrow(judge, with_carried("doc_id long, lang_pred string, score double, ambiguous boolean", texts))

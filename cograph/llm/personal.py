@@ -11,13 +11,13 @@ data whatever its format.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.frames import stored
+from cograph.llm.frames import carried, stored, with_carried
 
 KINDS = ("email", "ip", "card", "phone", "labelled")
 ROUNDS = 3
@@ -112,13 +112,14 @@ def learn_labels(docs: DataFrame) -> list[str]:
     return [row.label for row in trusted.select("label").collect()]
 
 
-def find_personal_data(docs: DataFrame, labels: list[str]) -> DataFrame:
+def find_personal_data(docs: DataFrame, labels: list[str], keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``spans`` and ``masked`` for every row.
 
     A span has ``kind``, ``start`` and ``end`` in characters, by kind and start.
     ``masked`` is the text with the kind in brackets in place of each; of spans
     that overlap the first gives the name.  Takes ``doc_id`` and ``text``; other
-    columns are ignored.  A null text has no spans and stays null.
+    columns are ignored, but those named in ``keep`` come along in the struct
+    ``kept``.  A null text has no spans and stays null.
     """
     trusted = frozenset(labels)
 
@@ -134,12 +135,14 @@ def find_personal_data(docs: DataFrame, labels: list[str]) -> DataFrame:
                                 if label in trusted and not any(a < e and s < b for a, b in taken)]
                     spans.append([{"kind": KINDS[k], "start": s, "end": e} for k, s, e in own])
                     masked.append(_mask(text, own))
+                kept = [c for c in ("kept",) if c in part.schema.names]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
-                    pa.array(masked, pa.string())], ["doc_id", "spans", "masked"])
+                    pa.array(masked, pa.string()), *map(part.column, kept)], ["doc_id", "spans", "masked", *kept])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        find, "doc_id long, spans array<struct<kind: string, start: long, end: long>>, masked string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried(keep))
+    return texts.mapInArrow(find, with_carried(
+        "doc_id long, spans array<struct<kind: string, start: long, end: long>>, masked string", texts))
 
 
 def _mask(text: str | None, spans: list[Span]) -> str | None:

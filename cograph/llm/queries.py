@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, byte_repeats, contamination, language, passages, personal, quality, secrets, urls
+from cograph.llm import bpe, byte_repeats, contamination, language, passages, personal, quality, secrets, similar, urls
 from cograph.llm.frames import table
 
 REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
@@ -83,3 +83,8 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_repeats.repeated_bytes(table(spark, base_dir, "documents")).select(
         "doc_id", "n_bytes", F.expr(REMOVED).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and component of every document under near equality of their word shingles."""
+    return similar.similar_documents(table(spark, base_dir, "documents"))
