@@ -3,7 +3,7 @@
 A suffix array would put equal strings side by side, but one over a whole corpus
 fits no machine.  So the suffixes are sorted one bucket at a time.  A suffix of
 interest begins a string of ``width`` bytes; its bucket is the string's anchor,
-the least hash among the 32-byte groups in it, so equal strings meet in one
+the least hash among the 24-byte groups in it, so equal strings meet in one
 bucket.  Suffixes whose anchor occurs once repeat nothing and enter no bucket.
 
 Inside a bucket suffixes are sorted by their leading and trailing 16 bytes.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cograph.llm import hashing as H
 from cograph.llm.frames import order_id, stored
 
-GROUP = 32  # bytes that make an anchor
+GROUP = 24  # bytes that make an anchor
 EDGE = 16  # leading and trailing bytes that suffixes are sorted by
 COVER, PERIOD = (0, 1, 3, 9), 13
 RUN = 64  # suffixes with one anchor that travel as one row, at most
@@ -50,13 +50,19 @@ def repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     Strings are judged on the input, not on what is left.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", order_id().alias("place"), F.xxhash64("text").alias("version"))
-    anchors = stored(texts.select("text", *PLACE).mapInArrow(
-        lambda batches: _anchors(batches, width), "anchor long, place long, version long"), "anchors")
-    shared = (anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-              .select("anchor", F.ceil(F.col("n") / BLOCK).cast("long").alias("blocks")))
-    marks = (anchors.join(shared, "anchor").groupBy(PLACE)
-             .agg(F.collect_set(F.struct("anchor", "blocks")).alias("marks"))
-             .select(*PLACE, F.col("marks.anchor").alias("anchors"), F.col("marks.blocks").alias("blocks")))
+    # Whole copies go as such; only the first document with a text is looked into.
+    sizes = texts.select(*PLACE, F.octet_length("text").cast("long").alias("end"))
+    originals = stored(sizes.groupBy("version").agg(F.min("place").alias("place")), "originals")
+    copies = (sizes.join(originals.withColumnRenamed("place", "original"), "version").where(f"place > original and end >= {width}")
+              .select(*PLACE, F.lit(0).cast("long").alias("start"), "end"))
+
+    anchors = texts.select("text", "version").mapInArrow(
+        lambda batches: _anchors(batches, width), "anchor long, version long, again boolean")
+    shared = (anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("version").alias("low"), F.max("version").alias("high"), F.max("again").alias("again"))
+              .where("low < high or again").select("anchor", F.ceil(F.col("n") / BLOCK).cast("long").alias("blocks")))
+    marks = stored(anchors.select("anchor", "version").join(stored(shared, "shared"), "anchor").groupBy("version")
+                   .agg(F.collect_set(F.struct("anchor", "blocks")).alias("marks")).join(originals, "version")
+                   .select(*PLACE, F.col("marks.anchor").alias("anchors"), F.col("marks.blocks").alias("blocks")), "marks")
     suffixes = texts.select("text", *PLACE).join(marks, PLACE).mapInArrow(
         lambda batches: _suffixes(batches, width), "anchor long, block long, blocks long, place long, version long, start long, string binary")
     sorted_once = stored(suffixes.repartition("anchor", "block").sortWithinPartitions("anchor", "block").mapInArrow(
@@ -65,7 +71,7 @@ def repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     order = F.struct(*PLACE, "start")
     later = (sorted_once.where("open is not null").withColumn("first", F.min(order).over(Window.partitionBy("open")))
              .where(order > F.col("first")).select(*PLACE, "start", "end"))
-    spans = (sorted_once.where("open is null").select(*PLACE, "start", "end").unionAll(later)
+    spans = (sorted_once.where("open is null").select(*PLACE, "start", "end").unionAll(later).unionAll(copies)
              .groupBy(PLACE).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     return texts.join(spans, PLACE, "left").select("doc_id", "text", "starts", "ends").mapInArrow(
         _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
@@ -83,7 +89,7 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """A row for every position where an anchor stands, so that a second one shows even within a text."""
+    """The anchors of each text; ``again`` if one stands at several places in it."""
     for chunk in H.text_chunks(batches):
         at, _ = H.window_starts(chunk.bounds, width)
         if len(at):
@@ -93,8 +99,13 @@ def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
             least = np.zeros(len(groups) + slide - 1, np.uint64)
             least[at + slide - 1] = H.sliding_min(groups, slide)[at]
             found = np.flatnonzero(groups == ~H.sliding_min(~least, slide))
-            owners = pa.array(np.searchsorted(chunk.bounds, found, "right") - 1)
-            yield pa.RecordBatch.from_arrays([H.signed(groups[found]), *(chunk.rows.column(c).take(owners) for c in PLACE)], ["anchor", *PLACE])
+            anchors, rows = groups[found], np.searchsorted(chunk.bounds, found, "right") - 1
+            order = np.lexsort((anchors, rows))
+            anchors, rows = anchors[order], rows[order]
+            first = np.flatnonzero(_changes(anchors, rows))
+            again = np.diff(np.append(first, len(anchors))) > 1
+            yield pa.RecordBatch.from_arrays([
+                H.signed(anchors[first]), chunk.rows.column("version").take(pa.array(rows[first])), pa.array(again)], ["anchor", "version", "again"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -135,25 +146,45 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
             new = np.flatnonzero(_changes(np.asarray(rows.column("anchor")), np.asarray(rows.column("block"))))
             if new[-1]:
-                yield _repeats(rows.slice(0, new[-1]), width)
+                yield from _repeats(rows.slice(0, new[-1]), width)
             held = [rows.slice(new[-1])]
     if held and sum(map(len, held)):
-        yield _repeats(pa.Table.from_batches(held).combine_chunks().to_batches()[0], width)
+        yield from _repeats(pa.Table.from_batches(held).combine_chunks().to_batches()[0], width)
 
 
-def _repeats(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _repeats(rows: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     """Spans of suffixes that aren't the first of their kind, and the first ones of cut buckets."""
-    anchor, block, blocks, place, version, start = (np.asarray(rows.column(i)) for i in range(6))
-    strings = rows.column("string")
-    offsets = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(rows) + 1].astype(np.int64)
-    text = np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
-
-    # Suffixes in the order of their documents, so that the first of equals comes first.
+    anchor, block, _, place, version, start = (np.asarray(rows.column(i)) for i in range(6))
+    # In the order of their documents, so that the first of equals comes first.
     order = np.lexsort((start, version, place))
     rank = np.empty(len(rows), np.int64)
     rank[order] = np.cumsum(_changes(place[order], version[order], start[order]))
     bucket = np.cumsum(_changes(anchor, block))
+
+    # Most rows of a bucket are alike from end to end; one of each is enough to sort.
+    text, offsets = _bytes(rows)
+    name = H.spans_hash(H.prefix_sums(H.BYTE_VALUES[text]), offsets[:-1], offsets[1:])
+    by = np.lexsort((rank, name, bucket))
+    lead = np.flatnonzero(_changes(name[by], bucket[by]))
+    first = by[np.repeat(lead, np.diff(np.append(lead, len(by))))]
+    later = by[rank[by] > rank[first]]
+    yield pa.RecordBatch.from_arrays([
+        pa.array(place[later]), pa.array(version[later]), pa.array(start[later]), pa.array(start[later] + np.diff(offsets)[later]),
+        pa.nulls(len(later), pa.int64())], [*PLACE, "start", "end", "open"])
+    own = np.sort(by[lead])
+    yield _sorted_repeats(rows.take(pa.array(own)), bucket[own], rank[own], width)
+
+
+def _bytes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All strings of the rows in one, and where each begins."""
+    strings = rows.column("string")
+    offsets = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(rows) + 1].astype(np.int64)
+    return np.frombuffer(strings.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def _sorted_repeats(rows: pa.RecordBatch, bucket: np.ndarray, rank: np.ndarray, width: int) -> pa.RecordBatch:
+    _, _, blocks, place, version, start = (np.asarray(rows.column(i)) for i in range(6))
+    text, offsets = _bytes(rows)
     at, row = H.window_starts(offsets, width)
     age = rank[row] * RUN + at - offsets[row]
 

@@ -30,6 +30,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
+    # Spark deletes the shuffle files of a finished plan once the driver collects
+    # its garbage, which a driver with little to do hardly ever does by itself.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -39,12 +39,14 @@ def repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
                         order_id().alias("place"))
     anchors = stored(texts.select("place", "text").mapInArrow(
         lambda batches: _anchors(batches, width), "anchor long, place long"), "anchors")
-    shared = (anchors.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-              .where("low < high").select("anchor"))
+    shared = stored(anchors.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+                    .where("low < high").select("anchor"), "shared")
     marks = anchors.join(shared, "anchor").groupBy("place").agg(F.collect_set("anchor").alias("hashes"))
     windows = stored(texts.select("place", "text").join(marks, "place").mapInArrow(
         lambda batches: _windows(batches, width), "hash long, place long"), "windows")
-    first = windows.groupBy("hash").agg(F.min("place").alias("first"))
+    # As a table of its own, so that Spark can split the join where one window is everywhere.
+    first = stored(windows.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+                   .where("first < last").select("hash", "first"), "first_windows")
     repeats = (windows.join(first, "hash").where("place > first")
                .groupBy("place").agg(F.collect_list("hash").alias("hashes")))
     return texts.join(repeats, "place", "left").select("doc_id", "text", "hashes").mapInArrow(
