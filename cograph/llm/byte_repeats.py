@@ -221,12 +221,10 @@ def _sorted_repeats(rows: pa.RecordBatch, bucket: np.ndarray, rank: np.ndarray,
 
 
 def _cover_ranks(text: np.ndarray, size: int) -> np.ndarray:
-    """At every position in the difference cover, the rank of the ``size`` bytes from there on."""
-    spots = np.arange(len(text) - size + 1)
-    spots = spots[np.isin(spots % PERIOD, COVER)]
-    ranks = np.full(len(text), -1, np.int64)
-    ranks[spots] = np.unique(np.ndarray(len(text) - size + 1, f"V{size}", text, strides=(1,))[spots], return_inverse=True)[1]
-    return ranks
+    """At every position in the difference cover, a rank of the ``size`` bytes
+    from there on.  Any order puts equals together, so the ranks are hashes."""
+    hashes = H.rolling(H.prefix_sums(H.BYTE_VALUES[text]), size)
+    return np.where(np.isin(np.arange(PERIOD), COVER)[np.arange(len(hashes)) % PERIOD], hashes, 0)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

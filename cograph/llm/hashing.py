@@ -1,6 +1,6 @@
 """Vectorised words and rolling hashes over Arrow text columns.
 
-A chunk is a run of rows whose texts take about a megabyte, so memory does not
+A chunk is a run of up to 2048 rows whose texts take about a megabyte, so memory does not
 follow the batch size; only a single longer text makes a longer chunk.  All
 positions are byte or word positions within the chunk; ``bounds`` has the
 position where each row begins and, at the end, the length.
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 2048
 BASE = 0x9E3779B97F4A7C15 | 1
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _powers: dict[str, np.ndarray] = {}
@@ -99,7 +100,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(at, at[first] + CHUNK_BYTES, "right")) - 1)
-            last = min(last, len(texts))
+            last = min(last, first + CHUNK_ROWS, len(texts))
             yield Chunk(batch.slice(first, last - first), data[at[first]:at[last]], at[first:last + 1] - at[first])
             first = last
 

@@ -4,8 +4,8 @@ A grouped prefix join.  The shingles of a set are put into one order for the
 whole corpus, with widespread shingles last.  Sets that are similar enough must
 share one of their first shingles, their prefixes.  Equal sets count as one, and
 sets of equal size and prefix form a group.  Groups are paired by the shingles in
-their prefixes; pairs that sizes or positions rule out go; the rest are expanded
-to their members and compared in full.
+their prefixes; pairs that sizes, positions or parity bits rule out go; the rest
+are expanded to their members and compared in full.
 
 A shingle that a thousand near copies share would give half a million pairs.  So
 the first pass pairs every group only with the leading one for each shingle.
@@ -31,6 +31,7 @@ COUNTED_AT_ONCE = 1 << 21
 WIDESPREAD_FROM = 4  # times in one such batch, about one document in a thousand
 MOST_WIDESPREAD = 1 << 18
 FLAG_BITS = 22
+PARITY_BITS = 1024
 
 
 def _shingles(chunk: H.Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,13 +108,18 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Dat
             ends = np.cumsum(first)
             at = np.repeat(bounds[:-1] - ends + first, first) + np.arange(ends[-1])
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), H.signed(sets[at]))
-            yield pa.RecordBatch.from_arrays([chunk.rows.column("doc_id"), chunk.rows.column("place"), chunk.rows.column("version"), pa.array(sizes), H.signed(name), prefix],
-                                             ["doc_id", "place", "version", "n", "node", "prefix"])
-
-    signed = stored(texts.mapInArrow(sign, "doc_id long, place long, version long, n long, node long, prefix array<long>"), "signatures")
+            bits = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (sets % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = np.packbits(np.bincount(bits, minlength=len(sizes) * PARITY_BITS) & 1).view(np.int64)
+            parity = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(odd))
+            yield pa.RecordBatch.from_arrays(
+                [*map(chunk.rows.column, ("doc_id", "place", "version")), pa.array(sizes), H.signed(name), prefix, parity],
+                ["doc_id", "place", "version", "n", "node", "prefix", "parity"])
+
+    signed = stored(texts.mapInArrow(sign, "doc_id long, place long, version long, n long, node long, prefix array<long>, parity array<long>"), "signatures")
     # Equal sets are one node, and nodes with equal sizes and prefixes one group.
-    nodes = signed.where("n > 0").groupBy("node").agg(F.min("place").alias("place"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    nodes = stored(nodes.select("node", "place", "n", F.xxhash64("n", "prefix").alias("group"), "prefix"), "nodes")
+    nodes = signed.where("n > 0").groupBy("node").agg(F.min("place").alias("place"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
+                                                         F.first("parity").alias("parity"))
+    nodes = stored(nodes.select("node", "place", "n", F.xxhash64("n", "prefix").alias("group"), "prefix", "parity"), "nodes")
     members = nodes.select("group", "node", "place")
     groups = members.groupBy("group").agg(F.min(F.struct("place", "node")).alias("lead"), F.count("*").alias("size"))
     tokens = nodes.join(groups, "group").where("node = lead.node").select("group", "place", "n", F.posexplode("prefix").alias("at", "token"))
@@ -184,7 +190,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = stored(pairs, "pairs")
+    # A shingle that only one set has flips one bit, so the bits that differ are
+    # never more than the shingles that differ.
+    own, other = (nodes.select(F.col("node").alias(x), F.struct("n", "parity").alias(f"of_{x}")) for x in ("a", "b"))
+    pairs = stored(pairs.join(own, "a").join(other, "b").where(f"""
+        aggregate(zip_with(of_a.parity, of_b.parity, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x) * {100 + percent}
+        <= {100 - percent} * (of_a.n + of_b.n)""").select("a", "b"), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "place"), "node")
     sets = stored(texts.select("place", "text").join(needed, "place").mapInArrow(collect, "node long, hashes binary"), "sets")
     return stored(pairs.join(sets.toDF("a", "own"), "a").join(sets.toDF("b", "other"), "b").mapInArrow(compare, "a long, b long"), "verified")
