@@ -43,7 +43,7 @@ def classified_sql(fmt: U.UploadFormat, table: str) -> str:
             continue
         f = f"fs[{i + 1}]"
         pattern = U.DECIMAL_PATTERN if name in fmt.decimal_fields else U.INT_PATTERN
-        ok = f"{f} = '' OR regexp_full_match({f}, '{pattern[1:-1]}')"
+        ok = f"{f} = '' OR regexp_full_match({f}, '{pattern[1:-2]}')"
         if name in fmt.none_text_fields:
             ok += f" OR {f} = 'None'"
         cast_kind = "BIGINT" if kind == "timestamp" else kind.upper()

@@ -31,14 +31,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p.suffix("/_SUCCESS")))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path`` atomically; an existing table is kept.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, new: bool = False) -> str:
+    """Write ``df`` as Parquet at ``path`` atomically; an existing table is kept,
+    or raises an error if the table has to be ``new``.  What a stopped write left
+    without its success marker is set aside under another name.
 
     Returns the path.  Call sites that want to replace a table write a new
     version with ``write_version`` instead.
     """
     spark = df.sparkSession
     if exists(spark, path):
+        if new:
+            raise RuntimeError(f"{path} has been written meanwhile: read the newest version and try again")
         return path
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     writer = df.write.mode("overwrite")
@@ -50,8 +54,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     parent = target.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(src, target):
-        if exists(spark, path):
+    if fs.exists(target) and not exists(spark, path):
+        fs.rename(target, target.suffix(f".unfinished-{uuid.uuid4().hex}"))
+    if fs.exists(target) or not fs.rename(src, target):
+        if exists(spark, path) and not new:
             fs.delete(src, True)
             return path
         raise RuntimeError(f"could not move {staging} to {path}")
@@ -66,7 +72,7 @@ def versions(spark: SparkSession, table_dir: str) -> list[int]:
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and ".staging-" not in name:
+        if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
             if fs.exists(status.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[len(VERSION_PREFIX):]))
     return sorted(out)
@@ -80,7 +86,7 @@ def write_version(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next version of a versioned table."""
     have = versions(df.sparkSession, table_dir)
     nxt = (have[-1] + 1) if have else 1
-    return write_table(df, _version_path(table_dir, nxt))
+    return write_table(df, _version_path(table_dir, nxt), new=True)
 
 
 def read_latest(spark: SparkSession, table_dir: str,
@@ -98,8 +104,11 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     h = hashlib.sha1()
     for path in paths:
         fs, p = _fs(spark, path)
-        for status in fs.globStatus(p) or []:
-            h.update(str(status.getPath()).encode())
-            h.update(str(status.getLen()).encode())
-            h.update(str(status.getModificationTime()).encode())
+        for top in fs.globStatus(p) or []:
+            files = fs.listFiles(top.getPath(), True)
+            found = []
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]

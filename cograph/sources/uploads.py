@@ -16,8 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+# Epoch seconds of the years 1 to 9999, the range of a timestamp.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,8 @@ def _typed(fmt: UploadFormat, name: str, kind: str, value: Column) -> Column:
     if name in fmt.none_text_fields:
         empty = empty | (value == "None")
     if kind == "timestamp":
-        typed = F.timestamp_seconds(value.try_cast("bigint"))
+        seconds = value.try_cast("bigint")
+        typed = F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
     elif kind == "boolean":
         low = F.lower(value)
         typed = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
@@ -124,6 +127,8 @@ def classify_lines(lines: DataFrame, fmt: UploadFormat) -> DataFrame:
         ok = _number_ok(fmt, name, value)
         cast_kind = "bigint" if kind == "timestamp" else kind
         fits = (value == "") | (value == "None") | value.try_cast(cast_kind).isNotNull()
+        if kind == "timestamp":
+            fits = fits & F.coalesce(value.try_cast("bigint").between(FIRST_SECOND, LAST_SECOND), F.lit(True))
         bad_number = bad_number | ~ok | ~fits
     for name in fmt.required:
         if name not in (names[0], fmt.outcome_field):

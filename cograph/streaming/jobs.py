@@ -31,12 +31,12 @@ BATCH_PREFIX = "batch_id="
 
 def table_stream(spark: SparkSession, landing_dir: str, name: str, schema: StructType,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the rows of ``name`` Parquet files arriving in ``landing_dir``."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream of the rows of ``name`` arriving in ``landing_dir``: single Parquet
+    files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{name}*.parquet")
 
 
 def _batch_path(out_dir: str, part: str, batch_id: int) -> str:
