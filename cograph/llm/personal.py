@@ -23,7 +23,7 @@ KINDS = ("email", "ip", "card", "phone", "labelled")
 ROUNDS = 3
 LEAST_VALUES = 5  # different ones that must follow a label
 LEAST_TRUST = 0.8
-MOST_LABELS = 100_000  # what the tasks receive; the most used ones
+LEAST_SHARE = 1e-5  # of all labelled values must follow a label, so at most 100,000 labels reach the tasks
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -101,15 +101,15 @@ def learn_labels(docs: DataFrame) -> list[str]:
 
     links = stored(docs.select("text").mapInArrow(pairs, "label string, value string, seed double")
                    .groupBy("label", "value").agg(F.max("seed").alias("seed")), "labels")
+    least = max(LEAST_VALUES, LEAST_SHARE * links.count())
     scored = links.withColumn("score", F.col("seed"))
     for turn in range(ROUNDS):
-        labels = scored.groupBy("label").agg(F.avg("score").alias("trust"), F.count("*").alias("n")).where(F.col("n") >= LEAST_VALUES)
+        labels = scored.groupBy("label").agg(F.avg("score").alias("trust"), F.count("*").alias("n")).where(F.col("n") >= least)
         if turn < ROUNDS - 1:
             values = links.join(labels, "label").groupBy("value").agg(F.max("trust").alias("trust"))
             scored = links.join(values, "value", "left").select(
                 "label", "value", F.greatest("seed", F.coalesce("trust", F.lit(0.0))).alias("score"))
-    trusted = labels.where(F.col("trust") >= LEAST_TRUST).orderBy(F.desc("n"), "label").limit(MOST_LABELS)
-    return [row.label for row in trusted.select("label").collect()]
+    return [row.label for row in labels.where(F.col("trust") >= LEAST_TRUST).select("label").collect()]
 
 
 def find_personal_data(docs: DataFrame, labels: list[str], keep: Sequence[str] = ()) -> DataFrame:
