@@ -56,8 +56,8 @@ def repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     copies = (sizes.join(originals.withColumnRenamed("place", "original"), "version").where(f"place > original and end >= {width}")
               .select(*PLACE, F.lit(0).cast("long").alias("start"), "end"))
 
-    anchors = texts.select("text", "version").mapInArrow(
-        lambda batches: _anchors(batches, width), "anchor long, version long, again boolean")
+    anchors = stored(texts.select("text", "version").mapInArrow(
+        lambda batches: _anchors(batches, width), "anchor long, version long, again boolean"), "anchors")
     shared = (anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("version").alias("low"), F.max("version").alias("high"), F.max("again").alias("again"))
               .where("low < high or again").select("anchor", F.ceil(F.col("n") / BLOCK).cast("long").alias("blocks")))
     marks = stored(anchors.select("anchor", "version").join(stored(shared, "shared"), "anchor").groupBy("version")

@@ -1,7 +1,8 @@
 """Vectorised words and rolling hashes over Arrow text columns.
 
-A chunk is a run of up to 2048 rows whose texts take about a megabyte, so memory does not
-follow the batch size; only a single longer text makes a longer chunk.  All
+A chunk is a run of up to 2048 rows whose texts take about 128 kB, so that its arrays stay in
+the processor's cache and memory does not follow the batch size; only a single longer
+text makes a longer chunk.  All
 positions are byte or word positions within the chunk; ``bounds`` has the
 position where each row begins and, at the end, the length.
 
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 CHUNK_ROWS = 2048
 BASE = 0x9E3779B97F4A7C15 | 1
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -42,7 +43,7 @@ FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the base and of its inverse."""
     if len(_powers.get("up", ())) < n:
-        size = max(n, CHUNK_BYTES + 1)
+        size = max(1 << n.bit_length(), 2 * CHUNK_BYTES)
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
             steps = np.full(size, base, dtype=np.uint64)
             steps[0] = 1
