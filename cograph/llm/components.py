@@ -11,19 +11,27 @@ from cograph.llm.frames import stored
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node in ``links`` (columns ``a``, ``b``).
 
-    Alternates two steps until nothing changes: every node hands its larger
-    neighbours to its smallest one, then its smaller neighbours.  Each leaves
-    no more links than before, and few rounds turn every component into a star.
+    Alternates two steps until every component is a star: every node hands its
+    larger neighbours to its smallest one, then its smaller neighbours.  Each
+    leaves no more links than before, and few rounds are needed.
     """
-    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while before != (now := tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())):
-        before = now
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         edges = stored(small.where("a != b").distinct(), "links")
+        if _are_stars(edges):
+            break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one, or only links to larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    mixed = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1")
+    return mixed.agg(F.count("*")).first()[0] == 0

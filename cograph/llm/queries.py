@@ -87,4 +87,4 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size and component of every document under near equality of their word shingles."""
-    return similar.similar_documents(table(spark, base_dir, "documents"))
+    return similar.similar_documents(table(spark, base_dir, "documents"), percent=85, width=4)

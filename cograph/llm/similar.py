@@ -83,7 +83,7 @@ def _find_widespread(texts: DataFrame, width: int) -> np.ndarray:
     return flags
 
 
-def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have at least
     ``percent`` of their union in common, and follow the links.
 
@@ -122,7 +122,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Dat
     nodes = stored(nodes.select("node", "place", "n", F.xxhash64("n", "prefix").alias("group"), "prefix", "parity"), "nodes")
     members = nodes.select("group", "node", "place")
     groups = members.groupBy("group").agg(F.min(F.struct("place", "node")).alias("lead"), F.count("*").alias("size"))
-    tokens = nodes.join(groups, "group").where("node = lead.node").select("group", "place", "n", F.posexplode("prefix").alias("at", "token"))
+    tokens = nodes.join(groups, "group").where("node = lead.node").select("group", "node", "place", "n", F.posexplode("prefix").alias("at", "token"))
     several = tokens.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
     shared = stored(tokens.join(several.select("token"), "token"), "tokens")
 
@@ -130,12 +130,11 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Dat
         """What two sets have left from a common shingle on can reach the overlap they need."""
         return f"least({a}.n - {a}.at, {b}.n - {b}.at) * {100 + percent} >= {percent} * ({a}.n + {b}.n)"
 
-    leaders = shared.groupBy("token").agg(F.min(F.struct("place", "group", "n", "at")).alias("a"))
+    leaders = shared.groupBy("token").agg(F.min(F.struct("place", "group", "node", "n", "at")).alias("a"))
     led = (shared.select("token", F.struct("group", "n", "at").alias("b")).join(leaders, "token")
-           .where("a.group != b.group").where(possible("a", "b")).select(F.col("a.group").alias("first"), F.col("b.group").alias("group"))
-           .unionAll(groups.where("size > 1").select(F.col("group").alias("first"), "group")).distinct())
-    pairs = (led.join(groups.select(F.col("group").alias("first"), F.col("lead.node").alias("a")), "first")
-             .join(members.select("group", F.col("node").alias("b")), "group").where("a != b").select("a", "b"))
+           .where("a.group != b.group").where(possible("a", "b")).select(F.col("a.node").alias("a"), F.col("b.group").alias("group"))
+           .unionAll(groups.where("size > 1").select(F.col("lead.node").alias("a"), "group")).distinct())
+    pairs = (led.join(members.select("group", F.col("node").alias("b")), "group").where("a != b").select("a", "b"))
     links = _verified(pairs, nodes, texts, percent, width, flags)
 
     found = components(links)
@@ -147,7 +146,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Dat
     across = (rest.alias("a").join(rest.alias("b"), "token").where("a.part < b.part").where(possible("a", "b"))
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     across = _verified(across, nodes, texts, percent, width, flags)
-    found = components(links.unionAll(across))
+    found = components(found.toDF("a", "b").unionAll(across))
 
     # A component is named after its smallest document, whose first text leads it.
     named = nodes.select("node", "place").join(found, "node", "left").withColumn("part", part)
@@ -159,7 +158,7 @@ def similar_documents(docs: DataFrame, percent: int = 85, width: int = 4) -> Dat
                     F.coalesce((F.col("place") == F.col("lead.place")) & (F.col("node") == F.col("lead.node")), F.lit(True)).alias("leads")))
 
 
-def one_of_each(docs: DataFrame, percent: int = 85, width: int = 4) -> DataFrame:
+def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``docs`` with one document of every component; all its columns stay.
     Texts without words belong to no component and stay, equal rows once."""
     found = similar_documents(docs, percent, width).where("leads").select(order_id().alias("_place"), F.col("version").alias("_version"), "component_id", "n_shingles")

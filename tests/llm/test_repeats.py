@@ -79,9 +79,10 @@ def test_bytes(docs, monkeypatch, block):
     assert sorted((x for x in got if x[0] not in unclear), key=str) == sorted((x for x in expected if x[0] not in unclear), key=str)
 
 
-def test_similar(docs):
+@pytest.mark.parametrize("percent, width", [(85, 4), (80, 5)])
+def test_similar(docs, percent, width):
     rows = [(i, WORD.findall((t or "").lower())) for i, t in corpus()]
-    sets = [{tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if w else set() for _, w in rows]
+    sets = [{tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if w else set() for _, w in rows]
     lead = list(range(len(rows)))
 
     def find(x: int) -> int:
@@ -91,15 +92,15 @@ def test_similar(docs):
 
     for a, one in enumerate(sets):
         for b in range(a):
-            if one and sets[b] and 100 * len(one & sets[b]) >= 85 * len(one | sets[b]):
+            if one and sets[b] and 100 * len(one & sets[b]) >= percent * len(one | sets[b]):
                 lead[find(a)] = find(b)
     least: dict[int, int] = {}
     for k, (i, _) in enumerate(rows):
         least[find(k)] = min(least.get(find(k), LAST), place(i))
     expected = [(i, len(sets[k]), None if least[find(k)] == LAST else least[find(k)]) for k, (i, _) in enumerate(rows)]
-    found = similar_documents(docs)
+    found = similar_documents(docs, percent, width)
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()), key=str) == sorted(expected, key=str)
-    kept = one_of_each(docs)
+    kept = one_of_each(docs, percent, width)
     assert kept.columns == docs.columns
     assert kept.where("text rlike '[^ \\\\n]'").count() == len({find(k) for k in range(len(rows)) if sets[k]})
 
