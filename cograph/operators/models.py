@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from cograph.operators.records import MEASURES
 from cograph.session import checkpoint
 
-FIT_PARTITIONS = 16
-
 # Bar-chart labels of the six outcome features.
 FEATURE_LABELS = {"gold_per_min": "GPM", "xp_per_min": "XPM", "kills": "KILLS",
                   "deaths": "DEATHS", "hero_damage": "H DMG", "tower_damage": "T DMG"}
@@ -33,7 +31,9 @@ CLUSTER_NAMES = ("Support", "Average", "Carry")
 
 
 def _stable(df: DataFrame, key: str) -> DataFrame:
-    return df.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
+    """Rows in an order that a rerun repeats, in as many partitions as the session shuffles into."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def _nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]):
@@ -77,6 +77,9 @@ def kmeans_clusters(points: DataFrame, cols: Sequence[str], k: int = 3, seed: in
         assigned = checkpoint(assigned.select(
             key, *cols, nearest.alias("cluster"),
             (nearest != F.col("cluster")).cast("int").alias("moved")))
+    else:
+        if not assigned.filter("moved = 1").isEmpty():
+            raise RuntimeError(f"points still change clusters after {refine_rounds} rounds: allow more")
     return assigned.drop("moved")
 
 

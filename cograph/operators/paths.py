@@ -189,6 +189,33 @@ def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> D
             .select("source", "account_id", F.col("level").cast("int").alias("hops")))
 
 
+def hops_between(edges: DataFrame, src: int, dst: int, max_hops: int) -> int | None:
+    """Fewest hops between two accounts, or None beyond ``max_hops``.
+
+    Searches from both ends, always growing the smaller side by one hop, so
+    neither side spreads over more than about half of the way.
+    """
+    if src == dst:
+        return 0
+    sides = [[edges.sparkSession.createDataFrame([(end,)], "account_id bigint")] for end in (src, dst)]
+    sizes = [1, 1]
+    for hops in range(1, max_hops + 1):
+        k = sizes.index(min(sizes))
+        matches = edges.join(sides[k][-1], "account_id", "left_semi").select("match_id").distinct()
+        reached = edges.join(matches, "match_id", "left_semi").select("account_id").distinct()
+        # Neighbours of a layer lie in it, in the one before or in the next one.
+        for layer in sides[k][-2:]:
+            reached = reached.join(layer, "account_id", "left_anti")
+        reached = _checkpoint(reached)
+        sides[k].append(reached)
+        sizes[k] = reached.count()
+        if sizes[k] == 0:
+            return None
+        if not reached.join(sides[1 - k][-1], "account_id", "left_semi").isEmpty():
+            return hops
+    return None
+
+
 def reach_counts(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFrame:
     """(source, reach): how many other accounts lie within ``max_depth`` hops.
 

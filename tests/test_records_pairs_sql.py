@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cograph.plans import activity as QA
 from cograph.plans import pairs as QP
 from cograph.plans import records as QR
 from tests.compare import assert_same
@@ -19,6 +20,8 @@ CASES = [
     (QR.filtered_match_count, QR.FILTERED_MATCH_COUNT_SQL),
     (QR.outcome_text_audit, QR.OUTCOME_TEXT_AUDIT_SQL),
     (QR.load_graph_tables, QR.LOAD_GRAPH_TABLES_SQL),
+    (QA.account_activity_by_day, QA.ACCOUNT_ACTIVITY_BY_DAY_SQL),
+    (QA.hero_win_rates, QA.HERO_WIN_RATES_SQL),
     (QP.co_participants, QP.CO_PARTICIPANTS_SQL),
     (QP.co_participants_first10, QP.CO_PARTICIPANTS_FIRST10_SQL),
     (QP.shared_contacts, QP.SHARED_CONTACTS_SQL),
