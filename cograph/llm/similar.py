@@ -31,7 +31,8 @@ COUNTED_AT_ONCE = 1 << 21
 WIDESPREAD_FROM = 4  # times in one such batch, about one document in a thousand
 MOST_WIDESPREAD = 1 << 18
 FLAG_BITS = 22
-PARITY_BITS = 1024
+PARITY_BITS = 1024  # at least; larger sets have a bit for every shingle
+NEEDED_BITS = 25
 
 
 def _shingles(chunk: H.Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,18 +109,21 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
             ends = np.cumsum(first)
             at = np.repeat(bounds[:-1] - ends + first, first) + np.arange(ends[-1])
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), H.signed(sets[at]))
-            bits = np.repeat(np.arange(len(sizes)) * PARITY_BITS, sizes) + (sets % np.uint64(PARITY_BITS)).astype(np.int64)
-            odd = np.packbits(np.bincount(bits, minlength=len(sizes) * PARITY_BITS) & 1).view(np.int64)
-            parity = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(odd))
+            room = 1 << np.ceil(np.log2(np.maximum(sizes, PARITY_BITS))).astype(np.int64)
+            begin = np.append(0, np.cumsum(room))
+            bits = np.repeat(begin[:-1], sizes) + (sets & np.repeat(room - 1, sizes).astype(np.uint64)).astype(np.int64)
+            odd = np.packbits(np.bincount(bits, minlength=begin[-1]) & 1).view(np.int64)
+            parity = pa.ListArray.from_arrays(pa.array(begin // 64, pa.int32()), pa.array(odd))
             yield pa.RecordBatch.from_arrays(
                 [*map(chunk.rows.column, ("doc_id", "place", "version")), pa.array(sizes), H.signed(name), prefix, parity],
                 ["doc_id", "place", "version", "n", "node", "prefix", "parity"])
 
     signed = stored(texts.mapInArrow(sign, "doc_id long, place long, version long, n long, node long, prefix array<long>, parity array<long>"), "signatures")
     # Equal sets are one node, and nodes with equal sizes and prefixes one group.
-    nodes = signed.where("n > 0").groupBy("node").agg(F.min("place").alias("place"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
-                                                         F.first("parity").alias("parity"))
-    nodes = stored(nodes.select("node", "place", "n", F.xxhash64("n", "prefix").alias("group"), "prefix", "parity"), "nodes")
+    nodes = signed.where("n > 0").groupBy("node").agg(F.min(F.struct("place", "version")).alias("first"), F.first("n").alias("n"),
+                                                         F.first("prefix").alias("prefix"), F.first("parity").alias("parity"))
+    nodes = stored(nodes.select("node", "first.place", F.xxhash64("first.place", "first.version").alias("source"), "n",
+                                F.xxhash64("n", "prefix").alias("group"), "prefix", "parity"), "nodes")
     members = nodes.select("group", "node", "place")
     groups = members.groupBy("group").agg(F.min(F.struct("place", "node")).alias("lead"), F.count("*").alias("size"))
     tokens = nodes.join(groups, "group").where("node = lead.node").select("group", "node", "place", "n", F.posexplode("prefix").alias("at", "token"))
@@ -174,10 +178,10 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         widespread = np.unpackbits(flags).view(bool)
-        for chunk in H.text_chunks(batches):
+        for chunk in H.text_chunks(batch.filter(pa.array(_flagged(needed, np.asarray(batch.column("source"))))) for batch in batches):
             sets, bounds = _sets(chunk, width, widespread)
-            yield pa.RecordBatch.from_arrays([chunk.rows.column("node"), pa.BinaryArray.from_buffers(
-                pa.binary(), len(chunk.rows), [None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(sets)])], ["node", "hashes"])
+            yield pa.RecordBatch.from_arrays([chunk.rows.column("source"), pa.BinaryArray.from_buffers(
+                pa.binary(), len(chunk.rows), [None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(sets)])], ["source", "hashes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,11 +194,31 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     # A shingle that only one set has flips one bit, so the bits that differ are
-    # never more than the shingles that differ.
+    # never more than the shingles that differ.  The larger of two bit sets is
+    # folded to the size of the smaller one.
     own, other = (nodes.select(F.col("node").alias(x), F.struct("n", "parity").alias(f"of_{x}")) for x in ("a", "b"))
+    folded = "if(size({0}) > size({1}), zip_with(slice({0}, 1, size({1})), slice({0}, size({1}) + 1, size({1})), (x, y) -> x ^ y), {0})"
+    a, b = folded.format("of_a.parity", "of_b.parity"), folded.format("of_b.parity", "of_a.parity")
     pairs = stored(pairs.join(own, "a").join(other, "b").where(f"""
-        aggregate(zip_with(of_a.parity, of_b.parity, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x) * {100 + percent}
+        greatest(size(of_a.parity), size(of_b.parity)) > 2 * least(size(of_a.parity), size(of_b.parity)) or
+        aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x) * {100 + percent}
         <= {100 - percent} * (of_a.n + of_b.n)""").select("a", "b"), "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "place"), "node")
-    sets = stored(texts.select("place", "text").join(needed, "place").mapInArrow(collect, "node long, hashes binary"), "sets")
+    sources = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "source"), "node"), "sources")
+    needed = _flags_of(sources)
+    sets = stored(texts.select(F.xxhash64("place", "version").alias("source"), "text").mapInArrow(collect, "source long, hashes binary")
+                  .join(sources, "source").select("node", "hashes"), "sets")
     return stored(pairs.join(sets.toDF("a", "own"), "a").join(sets.toDF("b", "other"), "b").mapInArrow(compare, "a long, b long"), "verified")
+
+
+def _flags_of(sources: DataFrame) -> np.ndarray:
+    """A bit set of fixed size that spares most other texts the way to the join.
+    If it fills up, more texts than needed are joined, never fewer."""
+    words = (sources.groupBy(F.expr(f"source >> 6 & {(1 << NEEDED_BITS - 6) - 1}").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(source & 63 as int)))").alias("bits")).toPandas())
+    flags = np.zeros(1 << NEEDED_BITS - 6, dtype=np.int64)
+    flags[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return flags
+
+
+def _flagged(flags: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    return (flags[sources >> 6 & len(flags) - 1] >> (sources & 63) & 1).astype(bool)

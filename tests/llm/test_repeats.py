@@ -32,6 +32,8 @@ def corpus() -> list[tuple[int | None, str | None]]:
         near = [*near]
         near[draw.randrange(150)] = f"new{i}"
         rows.append((100 + i, " ".join(near)))
+    long = words(2120)  # and a part of it with fewer than 2048 shingles, and another text of that size
+    rows += [(200, long), (201, " ".join(long.split()[:1990])), (202, words(2100))]
     return rows
 
 
