@@ -9,8 +9,8 @@ are expanded to their members and compared in full.
 
 A shingle that a thousand near copies share would give half a million pairs.  So
 the first pass pairs every group only with the leading one for each shingle.
-That links most copies.  A second pass pairs what shares a shingle but is still
-in different components, so no link between components is missed.
+That links most copies.  A second pass pairs what shares a shingle or a group but
+is still in different components, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -124,7 +124,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
                                                          F.first("prefix").alias("prefix"), F.first("parity").alias("parity"))
     nodes = stored(nodes.select("node", "first.place", F.xxhash64("first.place", "first.version").alias("source"), "n",
                                 F.xxhash64("n", "prefix").alias("group"), "prefix", "parity"), "nodes")
-    members = nodes.select("group", "node", "place")
+    members = nodes.select("group", "node", "place", "n")
     groups = members.groupBy("group").agg(F.min(F.struct("place", "node")).alias("lead"), F.count("*").alias("size"))
     tokens = nodes.join(groups, "group").where("node = lead.node").select("group", "node", "place", "n", F.posexplode("prefix").alias("at", "token"))
     several = tokens.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
@@ -143,11 +143,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
 
     found = components(links)
     part = F.coalesce("component", "node")
-    spread = (shared.select("token", "group", "n", "at").join(members.select("group", "node"), "group")
-              .join(found, "node", "left").select("token", "node", "n", "at", part.alias("part")))
+    # Members of one group share their whole prefix; they meet once, under the group itself.
+    inside = groups.where("size > 1").select(F.col("group").alias("token"), "group", F.lit(0).alias("at"))
+    spread = (shared.select("token", "group", "at").unionAll(inside).join(members.select("group", "node", "n"), "group")
+              .join(found, "node", "left").select("token", "group", "node", "n", "at", part.alias("part")))
     mixed = spread.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("token")
     rest = spread.join(mixed, "token")
-    across = (rest.alias("a").join(rest.alias("b"), "token").where("a.part < b.part").where(possible("a", "b"))
+    across = (rest.alias("a").join(rest.alias("b"), "token").where("a.part < b.part")
+              .where("a.group != b.group or a.group = token").where(possible("a", "b"))
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     across = _verified(across, nodes, texts, percent, width, flags)
     found = components(found.toDF("a", "b").unionAll(across))

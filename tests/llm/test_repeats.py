@@ -107,6 +107,22 @@ def test_similar(docs, percent, width):
     assert kept.where("text rlike '[^ \\\\n]'").count() == len({find(k) for k in range(len(rows)) if sets[k]})
 
 
+def test_similar_texts_with_one_beginning(spark):
+    """The second and third text of each triple are near copies, the first is near to neither."""
+    draw = random.Random(5)
+    rows, pairs = [], []
+    for i in range(0, 300, 3):
+        words = [f"w{draw.randrange(10**9)}" for _ in range(16)]
+        other = words[:14] + [f"x{i}", f"y{i}"]
+        texts = [words, other, other[:15] + [f"z{i}"]]
+        draw.shuffle(texts)
+        rows += [(i + k, " ".join(text)) for k, text in enumerate(texts)]
+        pairs.append(sorted(i + k for k, text in enumerate(texts) if text is not words))
+    found = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 80, 1).collect()}
+    expected = {i: i for i, _ in rows} | {b: a for a, b in pairs}
+    assert found == expected
+
+
 def test_empty(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(none).count() == byte_repeats.repeated_bytes(none).count() == similar_documents(none).count() == 0
