@@ -156,21 +156,19 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5) -> Dat
     found = components(found.toDF("a", "b").unionAll(across))
 
     # A component is named after its smallest document, whose first text leads it.
-    named = nodes.select("node", "place").join(found, "node", "left").withColumn("part", part)
-    leads = named.groupBy("part").agg(F.min(F.struct("place", "node")).alias("lead"))
+    named = nodes.select("node", "place", "source").join(found, "node", "left").withColumn("part", part)
+    leads = named.groupBy("part").agg(F.min(F.struct("place", "source")).alias("lead"))
     return (signed.withColumn("node", F.expr("if(n > 0, node, null)"))
             .join(named.join(leads, "part").select("node", "lead"), "node", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
                     F.nullif(F.coalesce("lead.place", "doc_id"), F.lit(LAST_ID)).alias("component_id"), "version",
-                    F.coalesce((F.col("place") == F.col("lead.place")) & (F.col("node") == F.col("lead.node")), F.lit(True)).alias("leads")))
+                    F.coalesce(F.xxhash64("place", "version") == F.col("lead.source"), F.lit(True)).alias("leads")))
 
 
 def one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``docs`` with one document of every component; all its columns stay.
     Texts without words belong to no component and stay, equal rows once."""
-    found = similar_documents(docs, percent, width).where("leads").select(order_id().alias("_place"), F.col("version").alias("_version"), "component_id", "n_shingles")
-    # Texts that differ only in case or blanks may share the lead under one id.
-    found = found.groupBy("_place", "component_id", "n_shingles").agg(F.min("_version").alias("_version")).select("_place", "_version")
+    found = similar_documents(docs, percent, width).where("leads").select(order_id().alias("_place"), F.col("version").alias("_version"))
     keys = {"_place": order_id(), "_version": F.xxhash64("text")}
     return (docs.withColumns(keys).join(found, ["_place", "_version"], "left_semi")
             .dropDuplicates(["_place", "_version"]).drop("_place", "_version"))

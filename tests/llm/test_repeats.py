@@ -123,6 +123,17 @@ def test_similar_texts_with_one_beginning(spark):
     assert found == expected
 
 
+def test_different_texts_without_an_id_stay(spark):
+    texts = ["one two three", "four five six", "Four  five six", "seven eight nine", "", " ", None]
+    rows = [(i, text) for i in (None, 7) for text in texts] + [(7, "ten eleven twelve")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(" ".join(r.text.lower().split()) for r in kept if r.text and r.text.strip()) == [
+        "four five six", "one two three", "seven eight nine", "ten eleven twelve"]
+    assert sum(not (r.text and r.text.strip()) for r in kept) == 6
+    only = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    assert one_of_each(only).where("text like '%e%'").count() == 3
+
+
 def test_empty(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages(none).count() == byte_repeats.repeated_bytes(none).count() == similar_documents(none).count() == 0
