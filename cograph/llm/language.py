@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cograph.llm import hashing as H
@@ -92,6 +92,11 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, codes, np.asarray(weights), trust / max(trust.sum(), 1e-9) * len(trust))
 
 
+def has_letter(text: str) -> Column:
+    """Whether the text in a column has a letter; a null one has none."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float = 0.2, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for every row.
 
@@ -124,8 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float
                 *map(chunk.rows.column, kept),
             ], ["doc_id", "lang_pred", "score", "ambiguous", *kept])
 
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", known.alias("has_letter"), *carried(keep))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter("text").alias("has_letter"), *carried(keep))
     if not model.languages:
         return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"),
                             *[c for c in texts.columns if c == "kept"])

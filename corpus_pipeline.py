@@ -17,8 +17,12 @@ MOST_HIT_PERCENT = 50  # of a document's words; with more, nothing worth keeping
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents go whose text is in no language: null, or without a letter."""
-    found = language.identify_languages(docs, language.fit_languages(docs), keep=docs.columns)
+    """Documents go whose text is in no language: null, or without a letter.
+    Without labels there is no language to tell, but the same documents go."""
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(language.has_letter("text"))
+    found = language.identify_languages(docs, model, keep=docs.columns)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("kept.*")
 
 

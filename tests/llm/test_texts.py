@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from cograph.llm import bpe, contamination, language, personal, quality, secrets, urls
 
 ODD = [(1, None), (2, ""), (3, " \t\n "), (4, "a"), (4, "a"), (None, "the the the the the the the the the the the the"), (5, "x" * 30_000), (6, "word " * 20_000)]
@@ -46,6 +47,13 @@ def test_languages(spark, odd):
     assert {r.lang_pred for r in language.identify_languages(odd, unlearned).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("lang", [None, "aa"])
+def test_language_stage_keeps_texts_with_letters(spark, lang):
+    docs = spark.createDataFrame([(1, "kato lipo", lang), (2, "12 !!", lang), (3, None, lang), (4, "é", lang)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_benchmark_hits(spark, odd):
     passage = "One two three four five six seven eight nine ten eleven"
     docs = spark.createDataFrame([(1, f"so, {passage.upper()}! end"), (2, passage[8:]), (3, "is short item here"), (4, None)], "doc_id long, text string")
