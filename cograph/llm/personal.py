@@ -32,7 +32,8 @@ SPACED = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LABEL_SIGN = re.compile(r"[:=#]")
 LABEL = re.compile(r"[^\W\d_]{2,}$")
-VALUE = re.compile(r"[ \"']{0,2}([\w@.+/-]*[0-9][\w@.+/-]*)")
+VALUE = re.compile(r"[ \"']{0,2}+([\w@.+/-]++)")
+DIGIT = re.compile(r"[0-9]")
 Span = tuple[int, int, int]  # kind (its place in KINDS), start, end
 
 
@@ -80,8 +81,8 @@ def _labelled_values(text: str) -> Iterator[tuple[str, int, int]]:
     """Labels in lower case, with the value behind each."""
     for sign in LABEL_SIGN.finditer(text):
         label = LABEL.search(text[max(0, sign.start() - 32):sign.start()].rstrip())
-        value = VALUE.match(text, sign.end(), sign.end() + 80) if label else None
-        if value and value.end(1) - value.start(1) >= 5:
+        value = VALUE.match(text, sign.end()) if label else None
+        if value and value.end(1) - value.start(1) >= 5 and DIGIT.search(text, *value.span(1)):
             yield label[0].lower(), *value.span(1)
 
 

@@ -97,6 +97,12 @@ def test_personal_data(spark, odd):
     assert personal.find_personal_data(odd, []).where("size(spans) > 0").count() == 0
 
 
+def test_long_values_are_masked_whole(spark):
+    values = ["k7" + "x" * 200, "x" * 200 + "7"]
+    docs = spark.createDataFrame([(i, f"member: {value} end") for i, value in enumerate(values)], "doc_id long, text string")
+    assert {r.masked for r in personal.find_personal_data(docs, ["member"]).collect()} == {"member: [labelled] end"}
+
+
 def test_formats_equal_plain_patterns():
     import random
     draw = random.Random(2)
