@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ KINDS = ("email", "ip", "card", "phone", "labelled")
 ROUNDS = 3
 LEAST_VALUES = 5  # different ones that must follow a label
 LEAST_TRUST = 0.8
-LEAST_SHARE = 1e-5  # of all labelled values must follow a label, so at most 100,000 labels reach the tasks
+MOST_SENT = 100_000  # labels that every task gets; more are joined by a shuffle
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -86,8 +87,9 @@ def _labelled_values(text: str) -> Iterator[tuple[str, int, int]]:
             yield label[0].lower(), *value.span(1)
 
 
-def learn_labels(docs: DataFrame) -> list[str]:
-    """Labels that personal data follows, learned from the ``text`` of all documents."""
+def learn_labels(docs: DataFrame) -> list[str] | DataFrame:
+    """Labels that personal data follows, learned from the ``text`` of all documents.
+    More than a task should hold come as a table with the column ``label``."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,18 +104,33 @@ def learn_labels(docs: DataFrame) -> list[str]:
 
     links = stored(docs.select("text").mapInArrow(pairs, "label string, value string, seed double")
                    .groupBy("label", "value").agg(F.max("seed").alias("seed")), "labels")
-    least = max(LEAST_VALUES, LEAST_SHARE * links.count())
     scored = links.withColumn("score", F.col("seed"))
     for turn in range(ROUNDS):
-        labels = scored.groupBy("label").agg(F.avg("score").alias("trust"), F.count("*").alias("n")).where(F.col("n") >= least)
+        labels = scored.groupBy("label").agg(F.avg("score").alias("trust"), F.count("*").alias("n")).where(F.col("n") >= LEAST_VALUES)
         if turn < ROUNDS - 1:
             values = links.join(labels, "label").groupBy("value").agg(F.max("trust").alias("trust"))
             scored = links.join(values, "value", "left").select(
                 "label", "value", F.greatest("seed", F.coalesce("trust", F.lit(0.0))).alias("score"))
-    return [row.label for row in labels.where(F.col("trust") >= LEAST_TRUST).select("label").collect()]
+    trusted = stored(labels.where(F.col("trust") >= LEAST_TRUST).select("label"), "trusted_labels")
+    return trusted if trusted.count() > MOST_SENT else [row.label for row in trusted.collect()]
 
 
-def find_personal_data(docs: DataFrame, labels: list[str], keep: Sequence[str] = ()) -> DataFrame:
+def _with_labels(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Adds ``labels``, those of the trusted ones that the text has, or null."""
+
+    def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sorted({label for label, _, _ in _labelled_values(text)}) if text else [] for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("version"), pa.array(found, pa.list_(pa.string()))], ["version", "labels"])
+
+    texts = texts.withColumn("version", F.xxhash64("text"))
+    own = (texts.select("version", "text").mapInArrow(used, "version long, labels array<string>")
+           .select("version", F.explode("labels").alias("label")).distinct().join(trusted, "label")
+           .groupBy("version").agg(F.collect_list("label").alias("labels")))
+    return texts.join(own, "version", "left").drop("version")
+
+
+def find_personal_data(docs: DataFrame, labels: list[str] | DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``spans`` and ``masked`` for every row.
 
     A span has ``kind``, ``start`` and ``end`` in characters, by kind and start.
@@ -122,13 +139,15 @@ def find_personal_data(docs: DataFrame, labels: list[str], keep: Sequence[str] =
     columns are ignored, but those named in ``keep`` come along in the struct
     ``kept``.  A null text has no spans and stays null.
     """
-    trusted = frozenset(labels)
+    joined = isinstance(labels, DataFrame)
+    everywhere = frozenset() if joined else frozenset(labels)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                 spans, masked = [], []
-                for text in part.column("text").to_pylist():
+                own_labels = part.column("labels").to_pylist() if joined else repeat(everywhere)
+                for text, trusted in zip(part.column("text").to_pylist(), own_labels):
                     own = formatted_spans(text) if text else []
                     if trusted and text:
                         taken = sorted((s, e) for _, s, e in own)
@@ -142,6 +161,8 @@ def find_personal_data(docs: DataFrame, labels: list[str], keep: Sequence[str] =
                     pa.array(masked, pa.string()), *map(part.column, kept)], ["doc_id", "spans", "masked", *kept])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried(keep))
+    if joined:
+        texts = _with_labels(texts, labels)
     return texts.mapInArrow(find, with_carried(
         "doc_id long, spans array<struct<kind: string, start: long, end: long>>, masked string", texts))
 

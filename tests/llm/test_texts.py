@@ -97,6 +97,18 @@ def test_personal_data(spark, odd):
     assert personal.find_personal_data(odd, []).where("size(spans) > 0").count() == 0
 
 
+def test_labels_do_not_depend_on_the_size_of_the_corpus(spark, monkeypatch):
+    few = spark.range(6).selectExpr("id as doc_id", "concat('member: user', id, '@x.org, member: k77', id, 'x total: 12345') as text")
+    many = spark.range(1300).selectExpr("id + 10 as doc_id", "array_join(transform(sequence(0, 999), k -> concat('total: ', 100000 + 1000 * id + k)), ' ') as text")
+    assert personal.learn_labels(few.unionAll(many)) == ["member"]
+    sent = personal.find_personal_data(few, ["member"], keep=["text"]).collect()
+    monkeypatch.setattr(personal, "MOST_SENT", 0)
+    table = personal.learn_labels(few)
+    assert [r.label for r in table.collect()] == ["member"]
+    joined = personal.find_personal_data(few, table, keep=["text"]).collect()
+    assert sorted(joined) == sorted(sent) and all("member: [labelled] total" in r.masked for r in joined)
+
+
 def test_long_values_are_masked_whole(spark):
     values = ["k7" + "x" * 200, "x" * 200 + "7"]
     docs = spark.createDataFrame([(i, f"member: {value} end") for i, value in enumerate(values)], "doc_id long, text string")
