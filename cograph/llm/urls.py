@@ -9,16 +9,18 @@ index from token to rule finds those that an address fulfils.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cograph.llm.frames import stored
+
 BLOCKED = "verdict=block"
 LEAST_SUPPORT = 0.01
 LEAST_CONFIDENCE = 0.9
-MOST_TOKENS = 12  # of an address, for mining only: combinations double with each
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -58,12 +60,35 @@ def _tokens() -> Column:
 def mine_rules(labelled: DataFrame, named: set[str]) -> DataFrame:
     """Token combinations (``antecedent``) that go with a blocked address, from
     rows with ``host``, ``path`` and ``ruling``.  Words that the given rules name
-    are left out: they would only repeat what made the labels."""
+    are left out: they would only repeat what made the labels.
+
+    Combinations double with each token, so only those that can tell more are
+    mined.  Tokens that always occur together are one item, a list of which any
+    token will do.  An item that is a rule by itself needs no others, and one in
+    too few blocked addresses is in no rule.
+    """
     telling = F.filter(_tokens(), lambda t: ~F.substring_index(t, ":", -1).isin(named))
-    baskets = labelled.select(F.concat(F.slice(telling, 1, MOST_TOKENS), F.when(
-        F.col("ruling") == "block", F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))).alias("items"))
+    addresses = labelled.select(telling.alias("tokens"), (F.col("ruling") == "block").alias("blocked"))
+    total = addresses.count()
+    # Tokens with equal counts and equal sums of address hashes are in the same addresses.
+    items = stored(addresses.select("blocked", F.xxhash64("tokens").alias("address"), F.explode("tokens").alias("token"))
+                   .groupBy("token").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"),
+                                         F.sum(F.shiftright("address", 32)).alias("high"), F.sum(F.col("address").bitwiseAND(2**32 - 1)).alias("low"))
+                   .where(F.col("n_blocked") >= math.ceil(LEAST_SUPPORT * total))
+                   .groupBy("n", "n_blocked", "high", "low").agg(F.array_sort(F.collect_list("token")).alias("item")), "address_items")
+    confidence = F.col("n_blocked") / F.col("n")
+    alone = items.where(confidence >= LEAST_CONFIDENCE).select(
+        F.array("item").alias("antecedent"), confidence.alias("confidence"), (F.col("n_blocked") / F.lit(total)).alias("support"))
+    # Each is in a hundredth of the addresses at least, so they are few.
+    others = {row.item[0]: row.item for row in items.where(confidence < LEAST_CONFIDENCE).select("item").collect()}
+    if not others:
+        return alone
+    baskets = addresses.select(F.concat(F.filter("tokens", lambda t: t.isin(list(others))), F.when(
+        F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=LEAST_SUPPORT, minConfidence=LEAST_CONFIDENCE).fit(baskets)
-    return model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent", "confidence", "support")
+    whole = F.create_map(*[part for first, item in others.items() for part in (F.lit(first), F.array(*map(F.lit, item)))])
+    return alone.unionAll(model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
+        F.transform("antecedent", lambda first: whole[first]).alias("antecedent"), "confidence", "support"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
@@ -76,11 +101,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
     judged = match_rules(pages, rules)
     named = {word for _, name, start in rules for word in re.split(r"[./]", name + start)}
     mined = mine_rules(judged.where("ruling is not null"), named)
-    index = mined.select(F.xxhash64("antecedent").alias("learned"), F.size("antecedent").alias("needed"), F.explode("antecedent").alias("token"))
+    index = mined.select(F.xxhash64("antecedent").alias("learned"), F.size("antecedent").alias("needed"),
+                         F.posexplode("antecedent").alias("part", "item")).select("learned", "needed", "part", F.explode("item").alias("token"))
     # The verdict hangs on host and path alone, so each distinct pair is looked up once.
     places = judged.where("ruling is null").select("host", "path").distinct()
     blocked = (places.select("host", "path", F.explode(_tokens()).alias("token")).join(index, "token")
-               .groupBy("host", "path", "learned", "needed").agg(F.count("*").alias("met")).where("met = needed")
+               .groupBy("host", "path", "learned", "needed").agg(F.expr("bit_count(bit_or(shiftleft(1L, part)))").alias("met")).where("met = needed")
                .select("host", "path", F.lit("block").alias("learned_verdict")).distinct())
     return judged.join(blocked, ["host", "path"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruling", "learned_verdict", F.lit("allow")).alias("verdict"))

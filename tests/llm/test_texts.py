@@ -135,3 +135,15 @@ def test_urls(spark):
     assert found[101][2:] == (None, "allow") and found[102] == found[103] == ("", "", None, "allow")
     assert found[104][2:] == (None, "block") and found[105][2:] == (None, "allow")
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_urls_with_many_words(spark):
+    rules = [("block", "net", "/"), ("allow", "a.net", "/en/")]
+    common = "-".join(f"w{k}" for k in range(25))
+    blocked = [f"http://s{i}.net/shop/{common}/pills" for i in range(30)] + [f"http://s{i}.net/{common}/shop/cheap-watch-clock" for i in range(30)]
+    allowed = [f"http://a.net/en/{common}/shop/{word}" for word in ("cheap", "watch-clock") for _ in range(20)]
+    asked = {"pills": "block", "shop": "allow", "w3": "allow", "cheap": "allow", "watch-clock": "allow",
+             "cheap-watch": "block", "clock/cheap": "block", "w1-w24-shop": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*blocked, *allowed, *(f"http://q.org/{path}" for path in asked)])), "page_id long, url string")
+    found = {r.path[1:]: r.verdict for r in urls.judge_urls(pages, rules).where("host = 'q.org'").collect()}
+    assert found == asked
