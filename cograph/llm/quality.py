@@ -1,7 +1,7 @@
 """Quality rules: repetition inside a text, and distance from its language.
 
 A document's histogram of character classes and of its language's most common
-short words is compared with that of all documents in the language.  Documents
+words is compared with that of all documents in the language.  Documents
 far off by Jensen-Shannon distance are rejected; short ones are not judged this
 way, since few words make no histogram.
 """
@@ -15,7 +15,6 @@ from cograph.llm.expressions import SPACE_CHARS, let, space_words
 from cograph.llm.frames import stored
 
 COMMON_WORDS = 10
-COMMON_WORD_CHARS = 4  # only words up to this length are counted
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 JUDGED_FROM_WORDS = 50
@@ -45,8 +44,8 @@ def repeated_words(words: Column, width: int = 5) -> Column:
 
 
 def _common_words(docs: DataFrame) -> DataFrame:
-    """For each language its most common short words; ties go by the alphabet."""
-    words = docs.select("lang", F.explode("words").alias("word")).where(F.length("word") <= COMMON_WORD_CHARS)
+    """For each language its most common words; ties go by the alphabet."""
+    words = docs.select("lang", F.explode("words").alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     return (words.groupBy("lang", "word").agg(F.count("*").alias("n")).withColumn("rank", rank)
             .where(F.col("rank") <= COMMON_WORDS).groupBy("lang").agg(F.array_sort(F.collect_list("word")).alias("common")))
@@ -79,7 +78,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
-        F.expr(f"""transform(array(filter(words, w -> length(w) <= {COMMON_WORD_CHARS} and array_contains(common, w))),
+        F.expr("""transform(array(filter(words, w -> array_contains(common, w))),
                    own -> transform(common, c -> cast(size(filter(own, w -> w = c)) as bigint)))[0]""").alias("n_common"),
     ), "quality")
 

@@ -76,6 +76,11 @@ def test_quality(spark, odd):
     assert (row.n_dup_lines, row.n_symbols, row.word_chars) == (2, 2, 9)
 
 
+def test_long_words_can_be_common(spark):
+    docs = spark.createDataFrame([(i, f"{word} " * 60, "x") for i, word in enumerate(["alpha", "gamma"])], "doc_id long, text string, lang string")
+    assert all(r.distance > 0.1 for r in quality.judge_quality(docs).collect())
+
+
 def test_secrets(spark, odd):
     mixed = "Zk3" + "aB9x" * 10
     rows = [(i, f"é token = 'abc{i}defg' AKIA{'A' * 16} {mixed if i == 1 else ''} {'0f' * 13} pwd", owner) for i, owner in ((1, "o1"), (2, "o2"), (3, None))]
