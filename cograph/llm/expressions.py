@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Tab to carriage return, and the blank: what separates words.
 SPACE_CHARS = "\t\n\x0b\x0c\r "
 SPACE_PATTERN = r"[\x09-\x0D\x20]+"
+WORD_PATTERN = r"[^\x09-\x0D\x20]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

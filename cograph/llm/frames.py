@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``df`` with ``number``, counting its rows from 0 in an order.  Only one row
+    for each partition of the sorted table passes through a single task."""
+    rows = stored(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("_at", 33)  # Spark puts the partition into the upper bits
+    counts = rows.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_ahead"))
+    return (rows.join(ahead, part == F.col("_part"))
+            .withColumn("number", F.col("_ahead") + F.col("_at").bitwiseAND(2**33 - 1)).drop("_at", "_part", "_ahead"))
+
+
 def carried(keep: Sequence[str]) -> list[Column]:
     """Columns to hand through an operator unchanged, packed into ``kept`` where
     their names can't clash with the operator's own."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cograph.llm import bpe, byte_repeats, contamination, language, passages, personal, quality, secrets, similar, urls
+from cograph.llm import (bpe, byte_repeats, contamination, curriculum, language, passages, personal, quality, secrets, similar, urls,
+                         whitening)
 from cograph.llm.frames import table
 
 REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
@@ -88,3 +89,14 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size and component of every document under near equality of their word shingles."""
     return similar.similar_documents(table(spark, base_dir, "documents"), percent=85, width=4)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, and when it is first used."""
+    return curriculum.mix_sources(table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", F.size("uses").alias("n_uses"), F.expr("get(uses, 0).time").alias("first_time"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the four leading principal components, with unit variance."""
+    return whitening.whiten(table(spark, base_dir, "embeddings"), components=4)
