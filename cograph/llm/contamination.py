@@ -1,11 +1,10 @@
 """Finding benchmark texts in training documents.
 
-Every window of benchmark words is filed under its anchor, the longest word in
-it, and a hash of all its words.  The anchors are a small table that is
-broadcast; one scan over the document words looks each of them up.  Where an
-anchor occurs, the windows filed under it are laid over the document and
-compared by their hashes.  The cost of the scan doesn't depend on how many
-windows there are or how long they are.
+The windows of benchmark words are a small hash set that is broadcast.  One scan
+over the documents hashes each of their windows and looks it up.  The outer words
+verify a hit.  Which items a window stands for is kept apart:
+windows of a common template share one set of items, so a document that lists a
+whole benchmark costs no more than its length.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cograph.llm.expressions import let
-from cograph.llm.frames import carried, order_id
+from cograph.llm.frames import carried, order_id, stored
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -24,22 +23,22 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_WINDOWS = 1_000_000
 
 
-def _words(text: Column) -> Column:
-    """Letters, digits and characters beyond ASCII, A-Z in lower case.  A text that
-    begins or ends with a separator has an empty string there, so that positions agree."""
-    return F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), SEPARATORS)
+def _words(text: str) -> Column:
+    """Hashes of the words in a column: letters, digits and characters beyond ASCII.
+    Only A-Z are lower-cased, as other letters may depend on what surrounds them."""
+    parts = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), SEPARATORS)
+    return F.transform(F.filter(parts, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _anchors(benchmark: DataFrame, width: int) -> DataFrame:
-    """A row for each anchor word (as a hash) with all windows filed under it."""
-    words = benchmark.select("item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("words")).where("size(words) > 0")
-    windows = words.select("item_id", F.explode(F.expr(
-        f"transform(sequence(1, greatest(size(words) - {width} + 1, 1)), i -> slice(words, i, {width}))")).alias("window")).distinct()
-    longest = F.expr("array_max(transform(window, (w, i) -> struct(length(w) as size, w as word, i as at)))")
-    return (windows.select("item_id", "window", longest.alias("longest"))
-            .groupBy(F.expr("xxhash64(lower(longest.word))").alias("anchor"))
-            .agg(F.collect_list(F.struct(F.col("longest.at").alias("at"), F.size("window").alias("length"),
-                                         F.xxhash64("window").alias("hash"), F.col("item_id").cast("string").alias("item"))).alias("windows")))
+def _windows(words: Column, width: int) -> Column:
+    """Every run of ``width`` words: its place, a hash of it, and its outer words to
+    verify a hit.  Fewer words are one run; what lies behind them is null and leaves
+    the hash as it is."""
+    def window(at: Column) -> Column:
+        run = [F.get(words, at + k) for k in range(width)]
+        return F.struct(at.alias("start"), F.xxhash64(*run).alias("hash"), run[0].bitwiseXOR(F.coalesce(*reversed(run))).alias("outer"))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0))), window)
 
 
 def contaminated_words(docs: DataFrame, benchmark: DataFrame, width: int = 10, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,29 +52,32 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, width: int = 10, k
     without words hit nothing.  Repeated items count once.  The columns named in
     ``keep`` come along in the struct ``kept``.
     """
-    anchors = _anchors(benchmark, width)
-    small = anchors.agg(F.sum(F.size("windows"))).first()[0] or 0
-    if small <= BROADCAST_WINDOWS:
-        anchors = F.broadcast(anchors)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", order_id().alias("place"), *carried(keep))
+    listed = (benchmark.select(F.col("item_id").cast("string").alias("item"), _words("text").alias("words")).where("size(words) > 0")
+              .select("item", F.least(F.size("words"), F.lit(width)).alias("length"), F.explode(_windows(F.col("words"), width)).alias("window")))
+    grams = stored(listed.groupBy("length", "window.hash", "window.outer").agg(F.array_sort(F.collect_set("item")).alias("items"))
+                   .withColumn("kind", F.xxhash64("items")), "benchmark_windows")
+    lengths = [row.length for row in grams.select("length").distinct().collect()]
+    known = grams.select("length", "hash", "outer", "kind")
+    if grams.count() <= BROADCAST_WINDOWS:
+        known = F.broadcast(known)
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", order_id().alias("place"), F.xxhash64("text").alias("version"), *carried(keep))
     kept = [c for c in texts.columns if c == "kept"]
-    # Full lower case joins more words than A-Z alone, never fewer; the hashes of the windows decide.
-    scanned = texts.select("place", F.posexplode(F.split(F.lower("text"), SEPARATORS)).alias("at", "word"))
-    found = (scanned.select("place", "at", F.xxhash64("word").alias("anchor")).join(anchors, "anchor")
-             .groupBy("place").agg(F.collect_set(F.struct("at", "windows")).alias("found")))
-    hits = F.expr("""
-        flatten(transform(found, f -> filter(
-            transform(f.windows, w -> struct(f.at - w.at as start, w.length as length, w.hash as hash, w.item as item)),
-            w -> w.start >= 0 and w.start + w.length <= size(words) and xxhash64(slice(words, w.start + 1, w.length)) = w.hash)))""")
-    first = F.when(F.col("words")[0] == "", 1).otherwise(0)
-    last = F.when((F.size("words") > 1) & (F.element_at("words", -1) == ""), 1).otherwise(0)
-    return (texts.join(found, "place", "left")
-            .select("doc_id", "text", *kept, "found", _words(F.col("text")).alias("words"))
-            .select("doc_id", "text", *kept, (F.size("words") - first - last).cast("long").alias("n_words"), first.alias("first"),
-                    F.when(F.col("found").isNotNull(), hits).alias("hits"))
-            .select("doc_id", "text", *kept, "n_words",
-                    F.expr("coalesce(array_sort(array_distinct(flatten(transform(hits, h -> sequence(h.start - first, h.start - first + h.length - 1))))), array())").alias("hits"),
-                    F.expr("coalesce(array_sort(array_distinct(hits.item)), array())").alias("items")))
+    key = ["place", "version"]
+    windows = let(_words("text"), lambda words: F.concat(*[_windows(words, n) for n in lengths or [width]]))
+    # A text shorter than the window has a single run, which an item of the same words matches.
+    found = texts.select(*key, F.explode(windows).alias("window")).select(*key, "window.*").join(known, ["hash", "outer"])
+    found = stored(found.groupBy(key).agg(F.collect_set(F.struct("start", "length")).alias("runs"), F.collect_set("kind").alias("kinds")), "benchmark_hits")
+    items = (found.select(*key, F.explode("kinds").alias("kind"))
+             .join(grams.select("kind", F.explode("items").alias("item")).distinct(), "kind")
+             .groupBy(key).agg(F.array_sort(F.collect_set("item")).alias("items")))
+    hits = stored(found.select(*key, F.expr(
+        "array_sort(array_distinct(flatten(transform(runs, r -> sequence(r.start, r.start + r.length - 1)))))").alias("hits"))
+        .join(items, key), "benchmark_positions")
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SEPARATORS.replace("[", "[^", 1))).cast("long")
+    return texts.join(hits, key, "left").select(
+        "doc_id", "text", *kept, n_words.alias("n_words"), F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def without_hits(text: str, hits: str) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,6 +56,16 @@ def carried(keep: Sequence[str]) -> list[Column]:
     return [F.struct(*keep).alias("kept")] if keep else []
 
 
+def sent_text(keep: Sequence[str]) -> list[str]:
+    """The text, unless it goes along in ``kept`` anyway."""
+    return [] if "text" in keep else ["text"]
+
+
+def text_column(rows: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch, on their own or in ``kept``."""
+    return rows.column("text") if "text" in rows.schema.names else pc.struct_field(rows.column("kept"), "text")
+
+
 def with_carried(schema: str, source: DataFrame) -> StructType:
     """``schema``, and ``kept`` if ``source`` has it."""
     found = StructType.fromDDL(schema)

@@ -14,12 +14,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
+from cograph.llm.frames import text_column
+
 CHUNK_BYTES = 1 << 17
 CHUNK_ROWS = 2048
+LONG_WORD = 512
 BASE = 0x9E3779B97F4A7C15 | 1
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _powers: dict[str, np.ndarray] = {}
@@ -88,10 +92,10 @@ class Chunk:
     bounds: np.ndarray
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[Chunk]:
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
     """Cut batches into chunks.  Null texts count as empty."""
     for batch in batches:
-        texts = batch.column(column)
+        texts = text_column(batch)
         if not len(texts):
             continue
         _, offsets, data = texts.buffers()
@@ -114,7 +118,12 @@ class Words:
 
     def hashes(self, data: np.ndarray, folded: bool = False) -> np.ndarray:
         sums = prefix_sums((FOLDED_VALUES if folded else BYTE_VALUES)[data])
-        return spans_hash(sums, self.starts, self.ends)
+        out = spans_hash(sums, self.starts, self.ends)
+        # Polynomials modulo a power of two mistake some very long patterns for each other.
+        for i in np.flatnonzero(self.ends - self.starts >= LONG_WORD):
+            word = data[self.starts[i]:self.ends[i]].tobytes()
+            out[i] = int.from_bytes(blake2b(word.lower() if folded else word, digest_size=8).digest(), "little")
+        return out
 
 
 def find_words(chunk: Chunk, separators: np.ndarray = SPACES) -> Words:

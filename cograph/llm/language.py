@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cograph.llm import hashing as H
-from cograph.llm.frames import carried, with_carried
+from cograph.llm.frames import carried, sent_text, with_carried
 
 BUCKETS = 1 << 15
 EXHAUSTIVE_UP_TO = 6  # languages; more get random codes
@@ -129,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float
                 *map(chunk.rows.column, kept),
             ], ["doc_id", "lang_pred", "score", "ambiguous", *kept])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter("text").alias("has_letter"), *carried(keep))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *sent_text(keep), has_letter("text").alias("has_letter"), *carried(keep))
     if not model.languages:
         return texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"),
                             *[c for c in texts.columns if c == "kept"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.llm.frames import carried, stored, with_carried
+from cograph.llm.frames import carried, sent_text, stored, text_column, with_carried
 
 KINDS = ("email", "ip", "card", "phone", "labelled")
 ROUNDS = 3
@@ -147,7 +147,7 @@ def find_personal_data(docs: DataFrame, labels: list[str] | DataFrame, keep: Seq
             for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                 spans, masked = [], []
                 own_labels = part.column("labels").to_pylist() if joined else repeat(everywhere)
-                for text, trusted in zip(part.column("text").to_pylist(), own_labels):
+                for text, trusted in zip(text_column(part).to_pylist(), own_labels):
                     own = formatted_spans(text) if text else []
                     if trusted and text:
                         taken = sorted((s, e) for _, s, e in own)
@@ -160,7 +160,7 @@ def find_personal_data(docs: DataFrame, labels: list[str] | DataFrame, keep: Seq
                     part.column("doc_id"), pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
                     pa.array(masked, pa.string()), *map(part.column, kept)], ["doc_id", "spans", "masked", *kept])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *carried(keep))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(["text"] if joined else sent_text(keep)), *carried(keep))
     if joined:
         texts = _with_labels(texts, labels)
     return texts.mapInArrow(find, with_carried(

@@ -45,6 +45,7 @@ def test_languages(spark, odd):
     assert found[3].score == 0 and found[1].kept.score == "x"
     unlearned = language.fit_languages(odd)
     assert {r.lang_pred for r in language.identify_languages(odd, unlearned).collect()} == {"und"}
+    assert language.identify_languages(odd, model, keep=odd.columns).count() == len(ODD)
 
 
 @pytest.mark.parametrize("lang", [None, "aa"])
