@@ -75,7 +75,8 @@ def contaminated_words(docs: DataFrame, benchmark: DataFrame, width: int = 10, k
         "array_sort(array_distinct(flatten(transform(runs, r -> sequence(r.start, r.start + r.length - 1)))))").alias("hits"))
         .join(items, key), "benchmark_positions")
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SEPARATORS.replace("[", "[^", 1))).cast("long")
-    return texts.join(hits, key, "left").select(
+    # Whatever the size of the corpus, only texts and hits of one place meet.
+    return texts.join(hits.hint("merge"), key, "left").select(
         "doc_id", "text", *kept, n_words.alias("n_words"), F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

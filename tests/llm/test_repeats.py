@@ -143,4 +143,4 @@ def test_long_patterned_words_are_told_apart(spark):
     first = "".join("ab"[i.bit_count() % 2] for i in range(4096))
     other = first.translate(str.maketrans("ab", "ba"))
     rows = spark.createDataFrame([(1, first), (2, other), (3, first.upper())], "doc_id long, text string")
-    assert {r.doc_id: r.component_id for r in similar.similar_documents(rows).collect()} == {1: 1, 2: 2, 3: 1}
+    assert {r.doc_id: r.component_id for r in similar_documents(rows).collect()} == {1: 1, 2: 2, 3: 1}
