@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cograph.operators.activity import SIDE_FROM_SLOT
 from cograph.operators.records import ANONYMOUS, MEASURES
 
 # Fixed damage centres (hero damage, tower damage) for rule-based assignment.
@@ -96,3 +97,19 @@ def outcome_training_table(records: DataFrame, current: DataFrame) -> DataFrame:
             .select("row_no", "match_id",
                     *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in MEASURES],
                     F.when(F.col("radiant_win"), 1.0).otherwise(0.0).alias("label")))
+
+
+def side_differences(records: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """(match_id, players, *measures) of every match with players on both sides.
+
+    A measure is its mean over the first side's records minus that over the
+    second's, nulls as 0.  ``records`` holds each player record once; those
+    without a slot are on no side.
+    """
+    first = F.col("player_slot") < SIDE_FROM_SLOT
+    value = {m: F.coalesce(F.col(m).cast("double"), F.lit(0.0)) for m in measures}
+    return (records.filter(F.col("player_slot").isNotNull()).groupBy("match_id")
+            .agg(F.count_if(first).alias("on_first"), F.count_if(~first).alias("on_second"),
+                 *[(F.avg(F.when(first, v)) - F.avg(F.when(~first, v))).alias(m) for m, v in value.items()])
+            .filter("on_first > 0 and on_second > 0")
+            .select("match_id", (F.col("on_first") + F.col("on_second")).alias("players"), *measures))

@@ -8,19 +8,21 @@ data sees the same partitions and gives the same model.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cograph.operators.records import MEASURES
 from cograph.session import checkpoint
+from cograph.sources import store
 
 # Bar-chart labels of the six outcome features.
 FEATURE_LABELS = {"gold_per_min": "GPM", "xp_per_min": "XPM", "kills": "KILLS",
@@ -119,6 +121,16 @@ class OutcomeModel:
     features: list[str]
 
 
+def _boosted_trees(features: Sequence[str], max_iter: int = 10, max_depth: int = 5,
+                   max_bins: int = 32, step: float = 0.1, seed: int = 42) -> Pipeline:
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter,
+                      maxDepth=max_depth, maxBins=max_bins, stepSize=step, seed=seed,
+                      lossType="logistic"),
+    ])
+
+
 def train_outcome_model(table: DataFrame, features: Sequence[str] = MEASURES,
                         max_iter: int = 10, max_depth: int = 5, max_bins: int = 32,
                         step: float = 0.1, seed: int = 42,
@@ -130,14 +142,7 @@ def train_outcome_model(table: DataFrame, features: Sequence[str] = MEASURES,
     labels = [r[0] for r in train.select("label").distinct().collect()]
     if len(labels) < 2:
         raise ValueError(f"training data holds labels {labels}; both classes are needed")
-    from pyspark.ml import Pipeline
-    pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter,
-                      maxDepth=max_depth, maxBins=max_bins, stepSize=step, seed=seed,
-                      lossType="logistic"),
-    ])
-    model = pipe.fit(train)
+    model = _boosted_trees(features, max_iter, max_depth, max_bins, step, seed).fit(train)
     return OutcomeModel(model=model, train=train, test=test, features=list(features))
 
 
@@ -180,3 +185,25 @@ def feature_importances(m: OutcomeModel, labels: dict[str, str] = FEATURE_LABELS
     # One row per feature: ranking them in one partition is bounded.
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature"))
     return df.select("feature", "label", "importance", rank.cast("int").alias("rank"))
+
+
+def train_match_model(table: DataFrame, features: Sequence[str] = MEASURES) -> PipelineModel:
+    """Boosted trees over one labelled row per match; both labels must occur."""
+    train = _stable(table, "match_id")
+    labels = [r[0] for r in train.select("label").distinct().collect()]
+    if len(labels) < 2:
+        raise ValueError(f"training data holds labels {labels}; both classes are needed")
+    return _boosted_trees(features).fit(train)
+
+
+def saved_model(spark: SparkSession, path: str, train: Callable[[], PipelineModel]) -> PipelineModel:
+    """The model saved at ``path``.  Only if there is none, ``train`` makes it.
+
+    It is moved into place when it is complete, so a stopped run leaves no half
+    a model, and what is returned is always read from the saved files.
+    """
+    if not store.exists(spark, f"{path}/metadata"):
+        staging = f"{path}.staging-{uuid.uuid4().hex}"
+        train().save(staging)
+        store.move_into_place(spark, staging, path)
+    return PipelineModel.load(path)

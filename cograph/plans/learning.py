@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cograph.operators import features as X
 from cograph.operators import models as M
 from cograph.operators import records as R
 from cograph.operators import scoring as S
+from cograph.operators.activity import match_outcomes
 from cograph.plans.ingest import ingest_table
 from cograph.plans.records import CURRENT_MATCHES_SQL, PLAYER_RECORDS_SQL
 from cograph.sources import store
@@ -216,3 +219,33 @@ def outcome_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     matches, _ = ingest_table(spark, base_dir, "match_file_lines", U.MATCH_FORMAT, "model_matches")
     players, _ = ingest_table(spark, base_dir, "player_file_lines", U.PLAYER_FORMAT, "model_players")
     return train_from_uploads(matches, players, work_dir(spark, "outcome_model"))
+
+
+def predict_uploads(model: PipelineModel, players: DataFrame, matches: DataFrame) -> DataFrame:
+    """Probability of a win of the first side for every uploaded match with players
+    on both sides, beside the uploaded outcome.  The last upload of a slot counts."""
+    latest = U.latest_upload_per_key(players.filter(F.col("player_slot").isNotNull()), ["match_id", "player_slot"])
+    actual = U.latest_upload_per_key(matches, ["match_id"]).select("match_id", F.col("radiant_win").alias("actual"))
+    scored = (model.transform(X.side_differences(latest))
+              .select("match_id", "players", vector_to_array("probability")[1].alias("probability")))
+    return scored.join(actual, "match_id", "left").select(
+        "match_id", "players", "probability", (F.col("probability") > 0.5).alias("predicted"), "actual")
+
+
+def upload_outcome_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict uploaded matches with a model of the stored ones.
+
+    The model is saved under a fingerprint of the stored tables.  Runs over the
+    same tables load it; only new data trains a new one.
+    """
+    def train() -> PipelineModel:
+        outcomes = match_outcomes(T.matches(spark, base_dir)).filter("radiant_win is not null")
+        label = F.col("radiant_win").cast("int").cast("double").alias("label")
+        return M.train_match_model(X.side_differences(_records(spark, base_dir)).join(outcomes, "match_id")
+                                   .select("match_id", *R.MEASURES, label))
+
+    stamp = store.input_fingerprint(spark, [T.table_path(base_dir, t) for t in ("matches", "match_players")])
+    model = M.saved_model(spark, work_dir(spark, "match_outcome_model", run=stamp), train)
+    matches, _ = ingest_table(spark, base_dir, "match_file_lines", U.MATCH_FORMAT, "predicted_matches")
+    players, _ = ingest_table(spark, base_dir, "player_file_lines", U.PLAYER_FORMAT, "predicted_players")
+    return predict_uploads(model, players, matches)

@@ -64,6 +64,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def move_into_place(spark: SparkSession, staging: str, path: str) -> None:
+    """Rename a complete ``staging`` folder to ``path``, unless another run was first."""
+    fs, target = _fs(spark, path)
+    _, source = _fs(spark, staging)
+    fs.mkdirs(target.getParent())
+    if not fs.exists(target) and fs.rename(source, target):
+        return
+    if not fs.exists(target):
+        raise RuntimeError(f"could not move {staging} to {path}")
+
+
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed version numbers of a versioned table, ascending."""
     fs, root = _fs(spark, table_dir)

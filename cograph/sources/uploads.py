@@ -201,7 +201,8 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
     number is the count of lines in the earlier blocks of its file, found
     from a small per-block table, so no file is ever read by one task whole.
     """
-    raw = (spark.read.text(path)
+    # Only a newline ends a line; a carriage return before it belongs to the line.
+    raw = (spark.read.text(path, lineSep="\n")
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("pos"),
