@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cograph.operators import pairs as P
+from cograph.operators.communities import find_communities
 from cograph.operators import records as R
 from cograph.plans.records import PLAYER_RECORDS_SQL
 from cograph.sources import tables as T
@@ -167,3 +168,9 @@ def approx_top_partners(spark: SparkSession, base_dir: str) -> DataFrame:
     edges = P.without_anonymous(_record_edges(spark, base_dir))
     top = P.top_pairs(P.pair_counts(edges), 100)
     return top.select("actor_a", "actor_b", F.col("n").alias("n_est"))
+
+
+def partner_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities of named accounts, linked where they shared at least three matches."""
+    edges = R.named_edges(T.match_players(spark, base_dir))
+    return find_communities(P.pair_counts(edges, min_count=3))

@@ -80,6 +80,17 @@ def work_dir(spark: SparkSession, name: str, run: str | None = None) -> str:
     return f"{base.rstrip('/')}/{name}/{run or uuid.uuid4().hex}"
 
 
+def saved(df, name: str):
+    """``df`` written to a new folder under the shared one and read again.
+
+    For loops of many rounds: a checkpoint keeps the estimated size of its plan,
+    and that estimate multiplies with every join until planning itself is slow.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can use a local path."""
     if path.startswith("file:"):
