@@ -93,15 +93,13 @@ PLAYER_FILE_REJECTS_SQL = rejects_sql(U.PLAYER_FORMAT, "player_file_lines")
 
 
 def ingest_lines(lines: DataFrame, fmt: U.UploadFormat, target: str) -> tuple[DataFrame, DataFrame]:
-    """Parse upload lines once into ``target`` (by status); return (good rows, quarantine)."""
-    classified = U.classify_lines(lines, fmt).withColumn(
-        "line", F.when(F.col("status") == "rejected", F.col("line")))
+    """Parse upload lines into two tables under ``target`` and return them: ``good``
+    with typed rows, and ``rejected`` with the text of bad lines and a reason."""
     spark = lines.sparkSession
-    path = store.write_table(classified, target, partition_by=["status"])
-    parsed = spark.read.parquet(path)
-    good = U.good_rows(parsed, fmt)
-    rejects = U.rejected_lines(parsed)
-    return good, rejects
+    classified = U.classify_lines(lines, fmt)
+    good = store.write_table(U.good_rows(classified, fmt), f"{target}/good")
+    rejected = store.write_table(U.rejected_lines(classified), f"{target}/rejected")
+    return spark.read.parquet(good), spark.read.parquet(rejected)
 
 
 def ingest_table(spark: SparkSession, base_dir: str, table: str, fmt: U.UploadFormat,

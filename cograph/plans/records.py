@@ -103,15 +103,14 @@ FROM ranked WHERE rn = 1
 """
 
 
-def latest_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One profile per account from its last record (the whole row wins)."""
-    return R.latest_profiles(R.player_records(T.match_players(spark, base_dir)))
+def latest_profiles(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Write one profile per account, from its last record as a whole, and return them.
 
-
-def latest_profiles_job(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
-    """Write the profile table as a new version of ``target`` (replacing older ones)."""
-    path = store.write_version(latest_profiles(spark, base_dir), target)
-    return spark.read.parquet(path)
+    The profile table at ``target`` (by default in the shared folder) gets a new
+    version in place of the older ones; ``store.read_latest`` finds it.
+    """
+    profiles = R.latest_profiles(R.player_records(T.match_players(spark, base_dir)))
+    return spark.read.parquet(store.write_version(profiles, target or work_dir(spark, "profiles", run="current")))
 
 
 PARTICIPATION_EDGES_SQL = f"""

@@ -43,10 +43,28 @@ def _batch_path(out_dir: str, part: str, batch_id: int) -> str:
     return f"{out_dir.rstrip('/')}/{part}/{BATCH_PREFIX}{batch_id:010d}"
 
 
-def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str,
+def _first_number(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> int:
+    """Number of a checkpoint's first batch in ``out_dir``, fixed when it begins.
+
+    Spark counts the batches of every new checkpoint from 0.  Those of an earlier
+    one may lie in the same folder, so the new ones are numbered after them.
+    """
+    path = f"{checkpoint_dir.rstrip('/')}/first_number"
+    if not store.exists(spark, path):
+        fs, batches = store._fs(spark, f"{out_dir.rstrip('/')}/*/{BATCH_PREFIX}*")
+        numbers = [int(s.getPath().getName().removeprefix(BATCH_PREFIX).partition(".")[0]) for s in fs.globStatus(batches) or []]
+        first = max(numbers, default=-1) + 1
+        store.write_table(spark.range(first, first + 1), path)
+    return spark.read.parquet(path).first()[0]
+
+
+def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], out_dir: str, checkpoint_dir: str,
         available_now: bool = True):
-    """Run ``handle`` on every micro-batch; with ``available_now`` process all input and stop."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    """Run ``handle`` on every micro-batch; with ``available_now`` process all input and stop.
+    It gets the number under which ``out_dir`` keeps the batch, the same when it is replayed."""
+    first = _first_number(stream.sparkSession, out_dir, checkpoint_dir)
+    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: handle(batch, first + batch_id))
+              .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -88,7 +106,7 @@ def ingest_lines_stream(spark: SparkSession, landing_dir: str, table: str,
         store.write_table(U.rejected_lines(classified),
                           _batch_path(out_dir, "rejected", batch_id))
 
-    return run(stream, handle, checkpoint_dir, available_now)
+    return run(stream, handle, out_dir, checkpoint_dir, available_now)
 
 
 def parsed_rows(spark: SparkSession, out_dir: str, part: str = "good") -> DataFrame | None:
@@ -114,7 +132,7 @@ def current_matches_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write_table(R.current_matches(batch), _batch_path(out_dir, "versions", batch_id))
 
-    return run(stream, handle, checkpoint_dir, available_now)
+    return run(stream, handle, out_dir, checkpoint_dir, available_now)
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -160,7 +178,7 @@ def pair_counts_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         increments = increments.groupBy("actor_a", "actor_b").agg(F.sum("n").alias("n"))
         store.write_table(increments, _batch_path(out_dir, "pairs", batch_id))
 
-    return run(stream, handle, checkpoint_dir, available_now)
+    return run(stream, handle, out_dir, checkpoint_dir, available_now)
 
 
 def _cross_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -210,7 +228,7 @@ def match_sums_stream(spark: SparkSession, landing_dir: str, out_dir: str,
             *[F.count(m).alias(f"cnt_{m}") for m in R.MEASURES])
         store.write_table(sums, _batch_path(out_dir, "sums", batch_id))
 
-    return run(stream, handle, checkpoint_dir, available_now)
+    return run(stream, handle, out_dir, checkpoint_dir, available_now)
 
 
 def match_score_table(spark: SparkSession, sums_dir: str, current: DataFrame | None,

@@ -78,3 +78,13 @@ def test_pair_counts_survive_restart_and_replay(spark, small_dir, duck_small):
     _deliver(chunks, landing, "match_players", 3)
     J.pair_counts_stream(spark, landing, out, ckpt, files_per_trigger=1)
     assert_same(J.pair_count_table(spark, out), duck_small, QT.STREAM_PAIR_COUNTS_SQL)
+
+
+def test_a_new_checkpoint_over_old_output_loses_nothing(spark, small_dir, duck_small):
+    _, chunks = _split(spark, small_dir, "match_players", 3, "row_no")
+    landing, out = (tempfile.mkdtemp(prefix=f"run-{name}-", dir="/tmp") for name in ("in", "out"))
+    _deliver(chunks, landing, "match_players", 2)
+    J.pair_counts_stream(spark, landing, out, os.path.join(out, "_first"))
+    _deliver(chunks, landing, "match_players", 3)
+    J.pair_counts_stream(spark, landing, out, os.path.join(out, "_second"))
+    assert_same(J.pair_count_table(spark, out), duck_small, QT.STREAM_PAIR_COUNTS_SQL)
