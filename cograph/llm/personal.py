@@ -2,8 +2,8 @@
 
 Mail and network addresses, payment cards and phone numbers have formats.
 Other identifiers are known by what people write before them.  The formatted
-ones are the seeds: the labels in front of them ("phone:", "contact=") become
-patterns.  Spark scores labels by the values that follow them, and values by the
+ones are the seeds: the labels and words in front of them ("phone:", "number is")
+become patterns.  Spark scores labels by the values that follow them, and values by the
 labels in front of them, in turns.  A value after a trusted label is personal
 data whatever its format.
 """
@@ -11,7 +11,7 @@ data whatever its format.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import repeat
 
 import pyarrow as pa
@@ -31,9 +31,7 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 SPACED = re.compile(r"[0-9](?:[ -]?[0-9])*+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-LABEL_SIGN = re.compile(r"[:=#]")
-LABEL = re.compile(r"[^\W\d_]{2,}$")
-VALUE = re.compile(r"[ \"']{0,2}+([\w@.+/-]++)")
+VALUE = re.compile(r"[\w@.+/-]++")
 DIGIT = re.compile(r"[0-9]")
 Span = tuple[int, int, int]  # kind (its place in KINDS), start, end
 
@@ -79,12 +77,37 @@ def formatted_spans(text: str) -> list[Span]:
 
 
 def _labelled_values(text: str) -> Iterator[tuple[str, int, int]]:
-    """Labels in lower case, with the value behind each."""
-    for sign in LABEL_SIGN.finditer(text):
-        label = LABEL.search(text[max(0, sign.start() - 32):sign.start()].rstrip())
-        value = VALUE.match(text, sign.end()) if label else None
-        if value and value.end(1) - value.start(1) >= 5 and DIGIT.search(text, *value.span(1)):
-            yield label[0].lower(), *value.span(1)
+    """Every value with a digit and what is written before it, in lower case: the word
+    in front of a sign ("phone:"), or else the last two words ("number is")."""
+
+    def back(at: int, fits: Callable[[str], bool], most: int | None = None) -> int:
+        end = 0 if most is None else max(0, at - most)
+        while at > end and fits(text[at - 1]):
+            at -= 1
+        return at
+
+    digit = DIGIT.search(text)
+    while digit:
+        start, end = back(digit.start(), _in_value), VALUE.match(text, digit.start()).end()
+        digit = DIGIT.search(text, end)
+        gap = back(start, " \"'".__contains__, 2)
+        if end - start < 5 or not gap:
+            continue
+        if text[gap - 1] in ":=#":
+            last = back(gap - 1, str.isspace)
+            label = text[back(last, str.isalpha):last]
+            if len(label) >= 2:
+                yield label.lower(), start, end
+        elif gap < start:
+            second = back(gap, str.isalpha)
+            between = back(second, str.isspace)
+            first = back(between, str.isalpha)
+            if first < between < second < gap:
+                yield f"{text[first:between]} {text[second:gap]}".lower(), start, end
+
+
+def _in_value(c: str) -> bool:
+    return c.isalnum() or c in "_@.+/-"
 
 
 def learn_labels(docs: DataFrame) -> list[str] | DataFrame:

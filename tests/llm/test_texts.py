@@ -121,6 +121,18 @@ def test_long_values_are_masked_whole(spark):
     assert {r.masked for r in personal.find_personal_data(docs, ["member"]).collect()} == {"member: [labelled] end"}
 
 
+def test_words_before_known_data_find_other_data(spark):
+    # Made-up people and numbers.
+    seeds = [(i, f"Hello, write to my box at user{i}@x.org or so. It took 2024{i:03} steps and then 2023{i:03} more.") for i in range(10)]
+    others = [(20, "You find my box at Q7-31X, room 12345."), (21, "my box" + " " * 90 + "at Q7-55X"), (22, "Label" + " " * 90 + ": Q7-55X")]
+    docs = spark.createDataFrame(seeds + others, "doc_id long, text string")
+    labels = personal.learn_labels(docs)
+    assert labels == ["box at"]
+    masked = {r.doc_id: r.masked for r in personal.find_personal_data(docs, [*labels, "label"]).collect()}
+    assert masked[21] == "my box" + " " * 90 + "at [labelled]" and masked[22] == "Label" + " " * 90 + ": [labelled]"
+    assert masked[3] == seeds[3][1].replace("user3@x.org", "[email]")
+
+
 def test_formats_equal_plain_patterns():
     import random
     draw = random.Random(2)
