@@ -8,9 +8,11 @@ data sees the same partitions and gives the same model.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cograph.operators.records import MEASURES
-from cograph.session import checkpoint
+from cograph.session import saved
 from cograph.sources import store
 
 # Bar-chart labels of the six outcome features.
@@ -31,6 +33,8 @@ FEATURE_LABELS = {"gold_per_min": "GPM", "xp_per_min": "XPM", "kills": "KILLS",
 # Cluster names by rank of the summed standardized centre, smallest first.
 CLUSTER_NAMES = ("Support", "Average", "Carry")
 
+SETTLED = 1e-7
+
 
 def _stable(df: DataFrame, key: str) -> DataFrame:
     """Rows in an order that a rerun repeats, in as many partitions as the session shuffles into."""
@@ -49,40 +53,48 @@ def _nearest(cols: Sequence[str], centres: Sequence[Sequence[float]]):
     return out
 
 
+def _nearest_id(cols: Sequence[str], centres: dict[int, Sequence[float]]):
+    """Column: the cluster whose centre is nearest."""
+    return F.element_at(F.array(*[F.lit(i) for i in centres]), _nearest(cols, list(centres.values())) + 1)
+
+
+def _settled(centres: dict[int, Sequence[float]], means: dict[int, Sequence[float]]) -> bool:
+    """True if no centre moves by more than ``SETTLED`` of the least gap between two.
+
+    A point on a border is at least half a gap away from both centres, so another
+    centre is nearer by at most about four times that share.
+    """
+    gap = min((math.dist(a, b) for a, b in combinations(means.values(), 2)), default=math.inf)
+    return centres.keys() == means.keys() and all(math.dist(centres[i], means[i]) <= SETTLED * gap for i in means)
+
+
 def kmeans_clusters(points: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42,
-                    max_iter: int = 20, tol: float = 1e-4, key: str = "row_no",
-                    refine_rounds: int = 20) -> DataFrame:
+                    max_iter: int = 20, tol: float = 1e-4, key: str = "row_no") -> DataFrame:
     """(key, *cols, cluster): MLlib k-means, then Lloyd rounds until stable.
 
-    MLlib stops within ``tol``; the final rounds here move every centre to
-    the mean of its points and reassign until no point changes, so each point
-    ends nearest its own cluster's mean.
+    MLlib stops within ``tol``; the rounds here move every centre to the mean of its
+    points until no point changes clusters, however many rounds that takes, so each
+    point ends nearest its own cluster's mean.  Among very many points some always
+    lie on a border: there, centres that move less than ``SETTLED`` are stable too.
     """
     data = _stable(points.select(key, *cols), key)
     assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
                    featuresCol="features", predictionCol="cluster").fit(assembled)
-    assigned = model.transform(assembled).select(key, *cols, F.col("cluster").cast("int"),
-                                                 F.lit(1).alias("moved"))
-    assigned = checkpoint(assigned)
-    for _ in range(refine_rounds):
+    data = saved(data, "cluster_points")
+    centres = {i: tuple(map(float, c)) for i, c in enumerate(model.clusterCenters())}
+    before = None
+    while True:
         # One pass gives both the means of the current clusters and how many
-        # points the last reassignment moved: k rows reach the driver.
-        rows = (assigned.groupBy("cluster")
-                .agg(*[F.avg(c).alias(c) for c in cols], F.sum("moved").alias("moved"))
-                .orderBy("cluster").collect())
-        if sum(r["moved"] for r in rows) == 0:
-            break
-        ids = [r["cluster"] for r in rows]
-        centres = [[r[c] for c in cols] for r in rows]
-        nearest = F.element_at(F.array(*[F.lit(i) for i in ids]), _nearest(cols, centres) + 1)
-        assigned = checkpoint(assigned.select(
-            key, *cols, nearest.alias("cluster"),
-            (nearest != F.col("cluster")).cast("int").alias("moved")))
-    else:
-        if not assigned.filter("moved = 1").isEmpty():
-            raise RuntimeError(f"points still change clusters after {refine_rounds} rounds: allow more")
-    return assigned.drop("moved")
+        # points the last move of the centres changed: k rows reach the driver.
+        cluster = _nearest_id(cols, centres)
+        moved = F.lit(1) if before is None else (cluster != _nearest_id(cols, before)).cast("int")
+        rows = (data.select(*cols, cluster.alias("cluster"), moved.alias("moved")).groupBy("cluster")
+                .agg(*[F.avg(c).alias(c) for c in cols], F.sum("moved").alias("moved")).collect())
+        means = {r["cluster"]: tuple(r[c] for c in cols) for r in sorted(rows, key=lambda r: r["cluster"])}
+        if sum(r["moved"] for r in rows) == 0 or _settled(centres, means):
+            return data.select(key, *cols, cluster.alias("cluster"))
+        before, centres = centres, means
 
 
 def cluster_summary(assigned: DataFrame, raw: DataFrame, key: str = "row_no",

@@ -113,3 +113,13 @@ def test_outcome_model_needs_both_labels(spark):
     one_label = _labelled(spark, matches=20).withColumn("label", F.lit(1.0))
     with pytest.raises(ValueError):
         M.train_outcome_model(one_label)
+
+
+def test_kmeans_goes_on_until_points_are_settled(spark):
+    """Evenly spread points settle slowly: far more than 20 rounds after a poor start."""
+    points = spark.range(40000).selectExpr("id AS row_no", "pow(id / 40000, 3) AS zx", "(id * 7919 % 40000) / 4000000 AS zy")
+    rows = M.kmeans_clusters(points, ["zx", "zy"], max_iter=1).collect()
+    means = {c: [sum(r[z] for r in rows if r.cluster == c) / sum(r.cluster == c for r in rows) for z in ("zx", "zy")] for c in range(3)}
+    for r in rows:
+        away = {c: math.dist((r.zx, r.zy), mean) for c, mean in means.items()}
+        assert away[r.cluster] <= min(away.values()) * (1 + 1e-6)
