@@ -7,6 +7,9 @@ multiplicity 2), so copies and double listings never multiply join rows;
 the multiplicities multiply in the count instead.  Counts are aggregated
 with map-side partial aggregation; top-k reports plan as
 ``TakeOrderedAndProject`` with a total order, so ties are deterministic.
+
+Pairs are many times the rows that they come from.  For large tables, callers give the
+number of ``tasks`` to deal them to (``session.tasks_for``).
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cograph.operators.records import ANONYMOUS
+from cograph.session import dealt
 
 
-def match_members(edges: DataFrame) -> DataFrame:
+def match_members(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """(match_id, account_id, mult): edges of one account in one match, counted."""
-    return (edges.groupBy("match_id", "account_id")
+    return (dealt(edges.select("match_id", "account_id"), tasks, "match_id").groupBy("match_id", "account_id")
             .agg(F.count(F.lit(1)).alias("mult")))
 
 
@@ -45,9 +49,10 @@ def co_pairs(edges: DataFrame) -> DataFrame:
             .select("match_id", "actor_a", "actor_b"))
 
 
-def pair_counts(edges: DataFrame, min_count: int = 1) -> DataFrame:
+def pair_counts(edges: DataFrame, min_count: int = 1, tasks: int | None = None) -> DataFrame:
     """(actor_a, actor_b, n): number of co_pairs rows per pair, n >= min_count."""
-    counts = (_ordered_pairs(match_members(edges))
+    pairs = _ordered_pairs(match_members(edges, tasks)).select("actor_a", "actor_b", "n")
+    counts = (dealt(pairs, tasks, "actor_a", "actor_b")
               .groupBy("actor_a", "actor_b").agg(F.sum("n").alias("n")))
     if min_count > 1:
         counts = counts.filter(F.col("n") >= min_count)
@@ -104,10 +109,14 @@ def directed_contacts(edges: DataFrame) -> DataFrame:
             .select("match_id", "d.account_id", "d.contact"))
 
 
-def contact_counts(edges: DataFrame) -> DataFrame:
+def contact_counts(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per account: distinct matches played and distinct other accounts met."""
-    matches = edges.groupBy("account_id").agg(F.countDistinct("match_id").alias("matches"))
-    contacts = (directed_contacts(edges).select("account_id", "contact").distinct()
+    members = dealt(edges.select("match_id", "account_id"), tasks, "match_id").distinct()
+    matches = members.groupBy("account_id").agg(F.count("match_id").alias("matches"))
+    pairs = _ordered_pairs(members.withColumn("mult", F.lit(1))).select("actor_a", "actor_b")
+    # A pair that met is a contact of both its accounts.
+    contacts = (dealt(pairs, tasks, "actor_a", "actor_b").distinct()
+                .select(F.explode(F.array("actor_a", "actor_b")).alias("account_id"))
                 .groupBy("account_id").agg(F.count(F.lit(1)).alias("contacts")))
     return (matches.join(contacts, "account_id", "left")
             .select("account_id", "matches",
@@ -137,9 +146,10 @@ def approx_contact_counts(edges: DataFrame, rsd: float = 0.01,
                     F.coalesce("exact", "est", F.lit(0)).cast("bigint").alias("contacts_est")))
 
 
-def best_partner(distinct_edges: DataFrame) -> DataFrame:
+def best_partner(distinct_edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """For each account, the account sharing most distinct matches; ties to smaller id."""
-    pairs = (_ordered_pairs(distinct_edges.withColumn("mult", F.lit(1)))
+    met = _ordered_pairs(distinct_edges.withColumn("mult", F.lit(1))).select("actor_a", "actor_b")
+    pairs = (dealt(met, tasks, "actor_a", "actor_b")
              .groupBy("actor_a", "actor_b").agg(F.count(F.lit(1)).alias("shared")))
     # Each pair counts for both of its accounts; one pass emits both rows.
     both = (pairs.select(F.explode(F.array(
@@ -148,7 +158,7 @@ def best_partner(distinct_edges: DataFrame) -> DataFrame:
                 F.struct(F.col("actor_b").alias("account_id"),
                          F.col("actor_a").alias("partner"), "shared"))).alias("d"))
             .select("d.account_id", "d.partner", "d.shared"))
-    best = both.groupBy("account_id").agg(
+    best = dealt(both, tasks, "account_id").groupBy("account_id").agg(
         F.min(F.struct((-F.col("shared")).alias("neg"), F.col("partner"))).alias("b"))
     return best.select("account_id", F.col("b.partner").alias("partner"),
                        (-F.col("b.neg")).cast("bigint").alias("shared"))

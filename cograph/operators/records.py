@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.functions.outcome import parse_outcome
+from cograph.session import dealt
 
 ANONYMOUS = 0
 
@@ -26,9 +27,9 @@ MATCH_COLUMNS = [
 ]
 
 
-def player_records(match_players: DataFrame) -> DataFrame:
+def player_records(match_players: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per ``row_no``: exact copies of a record collapse."""
-    return match_players.dropDuplicates(["row_no"])
+    return dealt(match_players, tasks, "row_no").dropDuplicates(["row_no"])
 
 
 def current_matches(matches: DataFrame) -> DataFrame:
@@ -57,18 +58,18 @@ def participation_edges(records: DataFrame) -> DataFrame:
             .select("match_id", "account_id", "row_no"))
 
 
-def named_edges(match_players: DataFrame) -> DataFrame:
+def named_edges(match_players: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct (match, account) edges of named accounts (not null, not 0)."""
-    return (match_players
-            .filter(F.col("account_id").isNotNull() & (F.col("account_id") != ANONYMOUS))
-            .select("match_id", "account_id")
-            .distinct())
+    named = (match_players
+             .filter(F.col("account_id").isNotNull() & (F.col("account_id") != ANONYMOUS))
+             .select("match_id", "account_id"))
+    return dealt(named, tasks, "match_id").distinct()
 
 
-def known_account_edges(match_players: DataFrame) -> DataFrame:
+def known_account_edges(match_players: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct (match, account) edges of all non-null accounts, anonymous kept."""
-    return (match_players.filter(F.col("account_id").isNotNull())
-            .select("match_id", "account_id").distinct())
+    known = match_players.filter(F.col("account_id").isNotNull()).select("match_id", "account_id")
+    return dealt(known, tasks, "match_id").distinct()
 
 
 def drop_orphans(match_players: DataFrame, matches: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from cograph.operators import pairs as P
 from cograph.operators.communities import find_communities
 from cograph.operators import records as R
 from cograph.plans.records import PLAYER_RECORDS_SQL
+from cograph.session import tasks_for
 from cograph.sources import tables as T
 
 FOCUS_ACCOUNT = 1
@@ -21,8 +22,8 @@ def _known_rows(spark: SparkSession, base_dir: str) -> DataFrame:
             .filter(F.col("account_id").isNotNull()))
 
 
-def _record_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.participation_edges(R.player_records(T.match_players(spark, base_dir)))
+def _record_edges(spark: SparkSession, base_dir: str, tasks: int | None = None) -> DataFrame:
+    return R.participation_edges(R.player_records(T.match_players(spark, base_dir), tasks))
 
 
 CO_PARTICIPANTS_SQL = """
@@ -99,7 +100,8 @@ RECURRING_PAIRS_MIN3_TOP5_SQL = _top_sql("", "HAVING count(*) >= 3", 5)
 
 def recurring_pairs_min3_top5(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five pairs that met most often, among pairs seen at least three times."""
-    return P.top_pairs(P.pair_counts(_record_edges(spark, base_dir), min_count=3), 5)
+    tasks = tasks_for(T.match_players(spark, base_dir))
+    return P.top_pairs(P.pair_counts(_record_edges(spark, base_dir, tasks), min_count=3, tasks=tasks), 5)
 
 
 TOP_PARTNERS_NO_ANONYMOUS_SQL = _top_sql("AND account_id <> 0", "", 5)
@@ -107,8 +109,9 @@ TOP_PARTNERS_NO_ANONYMOUS_SQL = _top_sql("AND account_id <> 0", "", 5)
 
 def top_partners_no_anonymous(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five pairs of named accounts that met most often."""
-    edges = P.without_anonymous(_record_edges(spark, base_dir))
-    return P.top_pairs(P.pair_counts(edges), 5)
+    tasks = tasks_for(T.match_players(spark, base_dir))
+    edges = P.without_anonymous(_record_edges(spark, base_dir, tasks))
+    return P.top_pairs(P.pair_counts(edges, tasks=tasks), 5)
 
 
 PAIR_COUNTS_DISTINCT_EDGES_SQL = """
@@ -121,8 +124,9 @@ GROUP BY 1, 2 HAVING count(*) >= 3
 
 def pair_counts_distinct_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs sharing at least three distinct matches."""
-    edges = R.known_account_edges(T.match_players(spark, base_dir))
-    return P.pair_counts(edges, min_count=3)
+    tasks = tasks_for(T.match_players(spark, base_dir))
+    edges = R.known_account_edges(T.match_players(spark, base_dir), tasks)
+    return P.pair_counts(edges, min_count=3, tasks=tasks)
 
 
 CONTACT_COUNTS_SQL = """
@@ -138,7 +142,7 @@ LEFT JOIN c USING (account_id)
 
 def contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: distinct matches and distinct accounts met."""
-    return P.contact_counts(_known_rows(spark, base_dir))
+    return P.contact_counts(_known_rows(spark, base_dir), tasks_for(T.match_players(spark, base_dir)))
 
 
 def approx_contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,17 +164,20 @@ SELECT account_id, partner, shared FROM (
 
 def best_partner_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every named account, the named account it shared most matches with."""
-    return P.best_partner(R.named_edges(T.match_players(spark, base_dir)))
+    tasks = tasks_for(T.match_players(spark, base_dir))
+    return P.best_partner(R.named_edges(T.match_players(spark, base_dir), tasks), tasks)
 
 
 def approx_top_partners(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hundred most frequent named pairs with their counts."""
-    edges = P.without_anonymous(_record_edges(spark, base_dir))
-    top = P.top_pairs(P.pair_counts(edges), 100)
+    tasks = tasks_for(T.match_players(spark, base_dir))
+    edges = P.without_anonymous(_record_edges(spark, base_dir, tasks))
+    top = P.top_pairs(P.pair_counts(edges, tasks=tasks), 100)
     return top.select("actor_a", "actor_b", F.col("n").alias("n_est"))
 
 
 def partner_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Communities of named accounts, linked where they shared at least three matches."""
-    edges = R.named_edges(T.match_players(spark, base_dir))
-    return find_communities(P.pair_counts(edges, min_count=3))
+    tasks = tasks_for(T.match_players(spark, base_dir))
+    edges = R.named_edges(T.match_players(spark, base_dir), tasks)
+    return find_communities(P.pair_counts(edges, min_count=3, tasks=tasks))

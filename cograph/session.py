@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+ROWS_A_TASK = 150_000
+
 
 def build_session(master: str | None = None, app: str = "cograph",
                   shuffle_partitions: int | None = None,
@@ -91,6 +93,19 @@ def saved(df, name: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tasks_for(table) -> int | None:
+    """In how many tasks to group or join the rows of a stored ``table``, so that the
+    memory of one task doesn't grow with it.  None if the session's own number will do."""
+    spark, rows = table.sparkSession, table.count()
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return None if rows <= usual * ROWS_A_TASK else 1 + rows // ROWS_A_TASK
+
+
+def dealt(df, tasks: int | None, *keys: str):
+    """``df`` with rows of equal ``keys`` together, in ``tasks`` tasks; as it is for None."""
+    return df if tasks is None else df.repartition(tasks, *keys)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can use a local path."""
     if path.startswith("file:"):
