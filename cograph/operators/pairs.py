@@ -59,6 +59,13 @@ def pair_counts(edges: DataFrame, min_count: int = 1, tasks: int | None = None)
     return counts
 
 
+def first_meetings(distinct_edges: DataFrame, tasks: int | None = None) -> DataFrame:
+    """(actor_a, actor_b, match_id): every pair that met, and the smallest match they share."""
+    met = _ordered_pairs(distinct_edges.withColumn("mult", F.lit(1))).drop("n")
+    return (dealt(met, tasks, "actor_a", "actor_b")
+            .groupBy("actor_a", "actor_b").agg(F.min("match_id").alias("match_id")))
+
+
 def top_pairs(counts: DataFrame, limit: int = 5) -> DataFrame:
     """Top ``limit`` pairs by n desc, ties by actor_a then actor_b; rank from 1."""
     top = counts.orderBy(F.col("n").desc(), "actor_a", "actor_b").limit(limit)

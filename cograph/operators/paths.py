@@ -16,10 +16,7 @@ folder, so lineage stays short and a lost executor costs one level at most.
 (The bit-parallel frontier follows the multi-source BFS of Then et al.,
 "The More the Merrier", VLDB 2014.)
 
-Paths follow a fixed predecessor rule: an account at distance d > 0 has as
-predecessor the (match_id, account_id), smallest match first, then smallest
-account, among accounts at distance d - 1 sharing that match.  Paths are
-rebuilt by walking predecessors back from the target, one small join per hop.
+Questions about single pairs of accounts are answered in ``routes``.
 """
 
 from __future__ import annotations
@@ -46,11 +43,6 @@ def _one_bit(bit: str):
     return F.expr(f"shiftleft(CAST(1 AS BIGINT), {bit})")
 
 
-def _bit_is_set(mask: str, bit: str):
-    """True where bit number ``bit`` of the long column ``mask`` is set."""
-    return F.expr(f"(shiftright({mask}, {bit}) & 1) = 1")
-
-
 def assign_words(sources: DataFrame) -> DataFrame:
     """(source, word, bit): pack distinct sources 64 to a word.
 
@@ -76,14 +68,11 @@ class Search:
     ``levels``: (account_id, word, level, mask) - the sources (as bits of
     ``word``) whose shortest distance to the account is exactly ``level``;
     level 0 holds each source itself.  ``words``: (source, word, bit).
-    ``match_levels`` (kept on request): (match_id, word, level, mask) - the
-    sources with an account at exactly ``level`` in the match.
     """
 
     levels: DataFrame
     words: DataFrame
     depth: int
-    match_levels: DataFrame | None = None
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -93,22 +82,16 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def store_edges(edges: DataFrame) -> DataFrame:
     """(match_id, account_id) written once to the shared folder.
 
-    A search reads its edges twice per level and a path rebuild twice per
-    step; stored, they are derived from the raw records only once.
+    A search reads its edges twice per level; stored, they are derived from the
+    raw records only once.
     """
     return _checkpoint(edges.select("match_id", "account_id"))
 
 
-def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
-                        targets: DataFrame | None = None,
-                        keep_match_levels: bool = False) -> Search:
+def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int) -> Search:
     """Breadth-first levels from every source up to ``max_depth`` hops.
 
     ``edges``: (match_id, account_id), distinct.  ``sources``: (source).
-    ``targets`` (optional): (source, target, max_depth) questions; once every
-    question of a source is answered, or beyond its depth, the source stops
-    expanding, and the search ends when no question is open.
-    ``keep_match_levels`` keeps the per-level match masks for rebuilding paths.
     """
     words = _checkpoint(assign_words(sources))
     seeds = words.groupBy(F.col("source").alias("account_id"), "word") \
@@ -117,28 +100,10 @@ def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
     level_tables = [seeds.withColumn("level", F.lit(0))]
     seen = seeds
     frontier = seeds
-    open_q = None
-    if targets is not None:
-        open_q = _checkpoint(
-            targets.join(words, "source")
-            .select("source", "target", "max_depth", "word", "bit").distinct())
-    match_tables = []
     depth = 0
     for level in range(1, max_depth + 1):
-        if open_q is not None:
-            active = (open_q.filter(F.col("max_depth") >= level)
-                      .groupBy("word")
-                      .agg(F.bit_or(_one_bit("bit"))
-                           .alias("active")))
-            frontier = (frontier.join(active, "word")
-                        .select("account_id", "word",
-                                F.col("mask").bitwiseAND(F.col("active")).alias("mask"))
-                        .filter(F.col("mask") != 0))
         by_match = (frontier.join(edges, "account_id")
                     .groupBy("match_id", "word").agg(F.bit_or("mask").alias("mask")))
-        if keep_match_levels:
-            by_match = _checkpoint(by_match)
-            match_tables.append(by_match.withColumn("level", F.lit(level - 1)))
         reach = (by_match.join(edges, "match_id")
                  .groupBy("account_id", "word").agg(F.bit_or("mask").alias("reach")))
         new = (reach.join(seen.withColumnRenamed("mask", "seen"), ["account_id", "word"], "left")
@@ -153,28 +118,13 @@ def multi_source_search(edges: DataFrame, sources: DataFrame, max_depth: int,
         seen = _checkpoint(seen.unionByName(new).groupBy("account_id", "word")
                            .agg(F.bit_or("mask").alias("mask")))
         frontier = new
-        if open_q is not None:
-            hit = (open_q.join(new.withColumnRenamed("account_id", "target"),
-                               ["target", "word"])
-                   .filter(_bit_is_set("mask", "bit"))
-                   .select("source", "target"))
-            open_q = _checkpoint(open_q.join(hit, ["source", "target"], "left_anti")
-                                 .filter(F.col("max_depth") > level))
-            if open_q.isEmpty():
-                break
-        elif new.isEmpty():
+        if new.isEmpty():
             break
     levels = level_tables[0]
     for t in level_tables[1:]:
         levels = levels.unionByName(t)
-    match_levels = None
-    if keep_match_levels and match_tables:
-        match_levels = match_tables[0]
-        for t in match_tables[1:]:
-            match_levels = match_levels.unionByName(t)
-        match_levels = match_levels.select("match_id", "word", "level", "mask")
     return Search(levels=levels.select("account_id", "word", "level", "mask"),
-                  words=words, depth=depth, match_levels=match_levels)
+                  words=words, depth=depth)
 
 
 def hop_distances(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> DataFrame:
@@ -231,118 +181,3 @@ def reach_counts(edges: DataFrame, sources: DataFrame, max_depth: int = 3) -> Da
           for b in range(WORD_BITS)])).alias("c")).select("word", "c.bit", "c.reach")
     return (search.words.join(counts, ["word", "bit"], "left")
             .select("source", F.coalesce(F.col("reach"), F.lit(0)).cast("bigint").alias("reach")))
-
-
-def _path_text(path: str = "path"):
-    return F.expr(f"concat_ws(' -> ', transform({path}, n -> format_string('[%s: %d]', n.kind, n.id)))")
-
-
-def _node(kind: str, id_col):
-    return F.struct(F.lit(kind).alias("kind"), id_col.cast("bigint").alias("id"))
-
-
-def answer_routes(edges: DataFrame, requests: DataFrame, with_paths: bool = True) -> DataFrame:
-    """Answer (request_id, src_account, dst_account, max_depth) path questions.
-
-    found is true when source equals target (0 hops, both non-null) or the
-    shortest hop count is at most max_depth; accounts without edges (unknown,
-    anonymous) link to nothing.  With ``with_paths`` the answer carries one
-    shortest path by the predecessor rule and its text.
-    """
-    edges = store_edges(edges)
-    nodes = edges.select("account_id").distinct()
-    req = requests.select("request_id", "src_account", "dst_account", "max_depth")
-    same = F.col("src_account").isNotNull() & (F.col("src_account") == F.col("dst_account"))
-    pending = (req.filter(~same & F.col("src_account").isNotNull()
-                          & F.col("dst_account").isNotNull())
-               .join(nodes.withColumnRenamed("account_id", "src_account"), "src_account",
-                     "left_semi")
-               .join(nodes.withColumnRenamed("account_id", "dst_account"), "dst_account",
-                     "left_semi"))
-    questions = _checkpoint(pending.select(F.col("src_account").alias("source"),
-                                           F.col("dst_account").alias("target"),
-                                           "max_depth")
-                            .groupBy("source", "target").agg(F.max("max_depth").alias("max_depth")))
-    max_depth = questions.agg(F.max("max_depth")).first()[0] or 0
-    if max_depth > 0:
-        search = multi_source_search(edges, questions.select("source"), int(max_depth),
-                                     targets=questions, keep_match_levels=with_paths)
-        hops = (questions.join(search.words, "source")
-                .join(search.levels.withColumnRenamed("account_id", "target"), ["target", "word"])
-                .filter(_bit_is_set("mask", "bit"))
-                .select("source", "target", F.col("level").cast("int").alias("hops")))
-    else:
-        search = None
-        hops = questions.select("source", "target", F.lit(None).cast("int").alias("hops")) \
-            .limit(0)
-    answers = req.join(hops.withColumnRenamed("source", "src_account")
-                       .withColumnRenamed("target", "dst_account"),
-                       ["src_account", "dst_account"], "left")
-    answers = answers.select(
-        "request_id", "src_account", "dst_account",
-        F.when(same, F.lit(0))
-         .when(F.col("hops") <= F.col("max_depth"), F.col("hops"))
-         .alias("hops"))
-    answers = answers.withColumn("found", F.col("hops").isNotNull())
-    if not with_paths:
-        return answers.select("request_id", "src_account", "dst_account", "found", "hops")
-    paths = _rebuild_paths(edges, search, answers) if search is not None else None
-    out = answers
-    if paths is not None:
-        out = out.join(paths, ["src_account", "dst_account", "hops"], "left")
-    else:
-        out = out.withColumn("path", F.lit(None).cast(
-            "array<struct<kind:string,id:bigint>>"))
-    out = out.withColumn(
-        "path",
-        F.when(F.col("hops") == 0, F.array(_node("Player", F.col("src_account"))))
-         .otherwise(F.col("path")))
-    return out.select("request_id", "src_account", "dst_account", "found",
-                      F.col("hops").cast("int").alias("hops"), "path",
-                      F.when(F.col("found"), _path_text()).alias("path_text"))
-
-
-def _rebuild_paths(edges: DataFrame, search: Search, answers: DataFrame) -> DataFrame:
-    """Walk predecessors back from each found target, two small joins per hop.
-
-    From node v at level j the predecessor match is the smallest match of v
-    whose level j - 1 mask holds the source; the predecessor account is the
-    smallest account of that one match at level j - 1.  So a step touches the
-    matches of v once and the accounts of a single match, never all accounts
-    of all matches of v.
-    """
-    found = (answers.filter(F.col("hops") > 0)
-             .select("src_account", "dst_account", "hops").distinct()
-             .join(search.words.withColumnRenamed("source", "src_account"), "src_account"))
-    cur = _checkpoint(found.select(
-        "src_account", "dst_account", "hops", "word", "bit",
-        F.col("dst_account").alias("node"), F.col("hops").alias("j"),
-        F.array(_node("Player", F.col("dst_account"))).alias("path")))
-    levels = search.levels.select(F.col("account_id").alias("prev"), "word",
-                                  (F.col("level") + 1).alias("j"), "mask")
-    match_levels = search.match_levels.select("match_id", "word",
-                                              (F.col("level") + 1).alias("j"), "mask")
-    node_matches = edges.select(F.col("account_id").alias("node"), "match_id")
-    match_members = edges.select("match_id", F.col("account_id").alias("prev"))
-    steps = found.agg(F.max("hops")).first()[0] or 0
-    key = ["src_account", "dst_account", "hops"]
-    for _ in range(int(steps)):
-        active = cur.filter(F.col("j") > 0)
-        done = cur.filter(F.col("j") == 0)
-        via = (active.select(*key, "word", "bit", "node", "j").join(node_matches, "node")
-               .join(match_levels, ["match_id", "word", "j"])
-               .filter(_bit_is_set("mask", "bit"))
-               .groupBy(*key).agg(F.min("match_id").alias("match_id")))
-        prev = (active.select(*key, "word", "bit", "j").join(via, key)
-                .join(match_members, "match_id")
-                .join(levels, ["prev", "word", "j"])
-                .filter(_bit_is_set("mask", "bit"))
-                .groupBy(*key).agg(F.min(F.struct("match_id", "prev")).alias("p")))
-        moved = (active.join(prev, key)
-                 .select(*key, "word", "bit",
-                         F.col("p.prev").alias("node"), (F.col("j") - 1).alias("j"),
-                         F.concat("path", F.array(_node("Match", F.col("p.match_id")),
-                                                  _node("Player", F.col("p.prev"))))
-                         .alias("path")))
-        cur = _checkpoint(done.unionByName(moved))
-    return cur.select(*key, F.reverse("path").alias("path"))
