@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 from cograph.operators.routes import answer_routes
+from cograph.session import shared_dir
 
 
 def plain_path(rows, source, target):
@@ -42,3 +44,19 @@ def test_paths(spark):
         path = path if path and len(path) <= 2 * depth + 1 or source == target else None
         got = answers[i]
         assert (got.found, got.hops, got.path and [n.id for n in got.path]) == (path is not None, path and len(path) // 2, path), asked[i]
+
+
+def rows_kept(spark):
+    """Rows that searches have stored so far for the sides of their questions."""
+    kept = Path(shared_dir(spark).removeprefix("file:")) / "route_side"
+    return sum(spark.read.parquet(str(p)).count() for p in kept.iterdir()) if kept.exists() else 0
+
+
+def test_a_search_stays_near_its_questions(spark):
+    # 300 accounts that all played with one other: whoever passes through it reaches all.
+    edges = spark.createDataFrame([(m, a) for m in range(1, 301) for a in (1000, m)], "match_id long, account_id long")
+    requests = spark.createDataFrame([(a, a, a + 1, 3) for a in range(1, 300)], "request_id long, src_account long, dst_account long, max_depth int")
+    before = rows_kept(spark)
+    answers = answer_routes(edges, requests).collect()
+    assert {(r.request_id, r.hops, tuple(n.id for n in r.path)) for r in answers} == {(a, 2, (a, a, 1000, a + 1, a + 1)) for a in range(1, 300)}
+    assert rows_kept(spark) - before == 2 * len(answers)
