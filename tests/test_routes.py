@@ -60,3 +60,12 @@ def test_a_search_stays_near_its_questions(spark):
     answers = answer_routes(edges, requests).collect()
     assert {(r.request_id, r.hops, tuple(n.id for n in r.path)) for r in answers} == {(a, 2, (a, a, 1000, a + 1, a + 1)) for a in range(1, 300)}
     assert rows_kept(spark) - before == 2 * len(answers)
+
+
+def test_distances_alone(spark):
+    edges = spark.createDataFrame([(m, a) for m in range(1, 9) for a in (m, m + 1)], "match_id long, account_id long")
+    requests = spark.createDataFrame([(1, 1, 9, 8), (2, 1, 9, 7), (3, 4, 4, 0), (4, None, None, 2), (5, 9, 6, 5)],
+                                     "request_id long, src_account long, dst_account long, max_depth int")
+    answers = answer_routes(edges, requests, with_paths=False)
+    assert answers.columns == ["request_id", "src_account", "dst_account", "found", "hops"]
+    assert {(r.request_id, r.found, r.hops) for r in answers.collect()} == {(1, True, 8), (2, False, None), (3, True, 0), (4, False, None), (5, True, 3)}
