@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from cograph.operators.records import ANONYMOUS
 from cograph.session import dealt
 
+BUSY_MATCHES = 10_000
+
 
 def match_members(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """(match_id, account_id, mult): edges of one account in one match, counted."""
@@ -131,22 +133,34 @@ def contact_counts(edges: DataFrame, tasks: int | None = None) -> DataFrame:
 
 
 def approx_contact_counts(edges: DataFrame, rsd: float = 0.01,
-                          exact_below: int = 64) -> DataFrame:
+                          exact_below: int = 64, tasks: int | None = None) -> DataFrame:
     """Per account: exact match count and an estimate of distinct contacts.
 
-    Contacts are estimated with a HyperLogLog++ sketch that merges map-side,
-    so no account's contact list is ever shuffled whole.  Where the estimate
+    Contacts are estimated with a HyperLogLog++ sketch.  Where the estimate
     is small (at most ``exact_below``) the exact count replaces it, computed
     only over those small accounts, so small values are exact.
+
+    A sketch takes some 13 KB, so with ``tasks`` each account has its sketch in one task
+    alone.  Only the few accounts of very many matches are sketched in every task; these
+    sketches merge, so no such account goes whole to one task.
     """
+    edges = dealt(edges.select("match_id", "account_id"), tasks, "match_id").distinct()
+    matches = edges.groupBy("account_id").agg(F.count("match_id").alias("matches"))
     directed = directed_contacts(edges)
-    estimate = (directed.groupBy("account_id")
-                .agg(F.approx_count_distinct("contact", rsd).alias("est")))
+
+    def estimated(contacts: DataFrame) -> DataFrame:
+        return contacts.groupBy("account_id").agg(F.approx_count_distinct("contact", rsd).alias("est"))
+
+    if tasks is None:
+        estimate = estimated(directed)
+    else:
+        busy = matches.filter(F.col("matches") > BUSY_MATCHES).select("account_id")
+        others = directed.join(busy, "account_id", "left_anti").select("account_id", "contact")
+        estimate = (estimated(dealt(others, tasks, "account_id"))
+                    .unionByName(estimated(directed.join(busy, "account_id", "left_semi"))))
     small = estimate.filter(F.col("est") <= exact_below).select("account_id")
-    exact_small = (directed.join(small, "account_id", "left_semi")
-                   .select("account_id", "contact").distinct()
-                   .groupBy("account_id").agg(F.count(F.lit(1)).alias("exact")))
-    matches = edges.groupBy("account_id").agg(F.countDistinct("match_id").alias("matches"))
+    exact_small = (dealt(directed.join(small, "account_id", "left_semi").select("account_id", "contact"), tasks, "account_id", "contact")
+                   .distinct().groupBy("account_id").agg(F.count(F.lit(1)).alias("exact")))
     return (matches.join(estimate, "account_id", "left")
             .join(exact_small, "account_id", "left")
             .select("account_id", "matches",

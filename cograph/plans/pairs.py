@@ -147,7 +147,7 @@ def contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_contact_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account: exact matches and a sketch estimate of distinct contacts."""
-    return P.approx_contact_counts(_known_rows(spark, base_dir))
+    return P.approx_contact_counts(_known_rows(spark, base_dir), tasks=tasks_for(T.match_players(spark, base_dir)))
 
 
 BEST_PARTNER_PER_ACCOUNT_SQL = """
