@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.functions.outcome import win_loss
-from cograph.operators.records import MEASURES
+from cograph.operators.records import ANONYMOUS, MEASURES
+from cograph.session import dealt
 
 AVG_COLUMNS = [f"avg_{m}" for m in MEASURES]
 
@@ -53,13 +54,24 @@ def match_averages(matches: DataFrame, records: DataFrame) -> DataFrame:
     return _averages(ids, rows)
 
 
-def match_averages_from_profiles(matches: DataFrame, records: DataFrame,
-                                 profiles: DataFrame) -> DataFrame:
-    """As ``match_averages`` but every record contributes its account's latest profile."""
+def match_averages_from_profiles(matches: DataFrame, records: DataFrame, profiles: DataFrame,
+                                 tasks: int | None = None) -> DataFrame:
+    """As ``match_averages`` but every record contributes its account's latest profile.
+
+    For large tables, ``tasks`` is the number of tasks to join and average in.  The
+    anonymous account has a large share of all records, so its profile is copied to each.
+    """
     ids = matches.select("match_id").distinct()
-    rows = (records.filter(F.col("account_id").isNotNull()).select("match_id", "account_id")
-            .join(profiles.select("account_id", *MEASURES), "account_id"))
-    return _averages(ids, rows.select("match_id", *MEASURES))
+    rows = records.filter(F.col("account_id").isNotNull()).select("match_id", "account_id")
+    profiles = profiles.select("account_id", *MEASURES)
+    key = ["account_id"]
+    if tasks is not None:
+        anonymous = F.col("account_id") == ANONYMOUS
+        rows = rows.withColumn("copy", F.when(anonymous, F.pmod(F.xxhash64("match_id"), F.lit(tasks))).otherwise(0))
+        profiles = profiles.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.when(anonymous, F.lit(tasks - 1)).otherwise(0).cast("bigint"))))
+        key.append("copy")
+    met = dealt(rows, tasks, *key).join(dealt(profiles, tasks, *key), key)
+    return _averages(ids, dealt(met.select("match_id", *MEASURES), tasks, "match_id"))
 
 
 def weighted_sum(weights: Mapping[str, float], signs: Mapping[str, int] | None = None,
