@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from cograph.operators import pairs as P
 from cograph.operators import records as R
 from cograph.operators import scoring as S
+from cograph.session import dealt, tasks_for
 from cograph.sources import store
 from cograph.sources import tables as T
 from cograph.sources import uploads as U
@@ -162,7 +163,8 @@ def pair_counts_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                           files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = R.participation_edges(R.player_records(batch))
+        tasks = tasks_for(batch)
+        rows = R.participation_edges(R.player_records(batch, tasks))
         earlier = committed(spark, out_dir, "edges")
         if earlier is not None:
             earlier = earlier.filter(F.col("batch_id") < batch_id).drop("batch_id")
@@ -171,10 +173,10 @@ def pair_counts_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         new = rows.select("match_id", "account_id", "row_no")
         store.write_table(new, _batch_path(out_dir, "edges", batch_id))
         new = spark.read.parquet(_batch_path(out_dir, "edges", batch_id))
-        increments = P.pair_counts(new)
+        increments = P.pair_counts(new, tasks=tasks)
         if earlier is not None:
             old = earlier.join(new.select("match_id").distinct(), "match_id", "left_semi")
-            increments = increments.unionByName(_cross_pairs(new, old))
+            increments = dealt(increments.unionByName(_cross_pairs(new, old)), tasks, "actor_a", "actor_b")
         increments = increments.groupBy("actor_a", "actor_b").agg(F.sum("n").alias("n"))
         store.write_table(increments, _batch_path(out_dir, "pairs", batch_id))
 
@@ -197,7 +199,8 @@ def pair_count_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
     inc = committed(spark, out_dir, "pairs")
     if inc is None:
         return None
-    return (inc.groupBy("actor_a", "actor_b").agg(F.sum("n").cast("bigint").alias("n"))
+    return (dealt(inc, tasks_for(inc), "actor_a", "actor_b")
+            .groupBy("actor_a", "actor_b").agg(F.sum("n").cast("bigint").alias("n"))
             .filter(F.col("n") > 0))
 
 
