@@ -147,14 +147,18 @@ def train_outcome_model(table: DataFrame, features: Sequence[str] = MEASURES,
                         max_iter: int = 10, max_depth: int = 5, max_bins: int = 32,
                         step: float = 0.1, seed: int = 42,
                         test_percent: int = 20) -> OutcomeModel:
-    """Gradient-boosted trees on a match-level split; both labels must be in training."""
-    data = table.withColumn("is_test", in_test_split("match_id", test_percent))
-    train = _stable(data.filter(~F.col("is_test")).drop("is_test"), "row_no")
+    """Gradient-boosted trees on a match-level split; both labels must be in training.
+
+    The table is stored, since the label check, the training and every later use of
+    ``train`` and ``test`` read it again.
+    """
+    data = saved(table.withColumn("is_test", in_test_split("match_id", test_percent)), "outcome_training")
+    train = data.filter(~F.col("is_test")).drop("is_test")
     test = data.filter(F.col("is_test")).drop("is_test")
     labels = [r[0] for r in train.select("label").distinct().collect()]
     if len(labels) < 2:
         raise ValueError(f"training data holds labels {labels}; both classes are needed")
-    model = _boosted_trees(features, max_iter, max_depth, max_bins, step, seed).fit(train)
+    model = _boosted_trees(features, max_iter, max_depth, max_bins, step, seed).fit(_stable(train, "row_no"))
     return OutcomeModel(model=model, train=train, test=test, features=list(features))
 
 
