@@ -17,7 +17,7 @@ from cograph.plans.records import CURRENT_MATCHES_SQL, PLAYER_RECORDS_SQL
 from cograph.sources import store
 from cograph.sources import tables as T
 from cograph.sources import uploads as U
-from cograph.session import work_dir
+from cograph.session import saved, work_dir
 
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,8 +54,13 @@ def standardized_damage(spark: SparkSession, base_dir: str) -> DataFrame:
     return _standardized(damage_features(spark, base_dir))
 
 
+def _stored_features(match_players: DataFrame) -> DataFrame:
+    """Damage features written once: scaling, clustering and summary each read them again."""
+    return saved(X.damage_features(R.player_records(match_players)), "damage_features")
+
+
 def _clusters(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    features = damage_features(spark, base_dir)
+    features = _stored_features(T.match_players(spark, base_dir))
     z = _standardized(features)
     return M.kmeans_clusters(z, ["zx", "zy"], k=3, seed=42), features
 
@@ -100,7 +105,7 @@ def cluster_scatter_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_damage(match_players: DataFrame, target: str) -> DataFrame:
     """Cluster job: write every point's cluster and the scatter sample; return the summary."""
     spark = match_players.sparkSession
-    features = X.damage_features(R.player_records(match_players))
+    features = _stored_features(match_players)
     assigned = M.kmeans_clusters(_standardized(features), ["zx", "zy"], k=3, seed=42)
     base = target.rstrip("/")
     path = store.write_table(assigned.select("row_no", "zx", "zy", "cluster"),
