@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cograph.operators import activity as A
 from cograph.operators.contact_days import contacts_by, daily_contacts
 from cograph.plans.records import OUTCOME_SQL, PLAYER_RECORDS_SQL
-from cograph.session import work_dir
+from cograph.session import tasks_for, work_dir
 from cograph.sources import store
 from cograph.sources import tables as T
 
@@ -54,10 +54,10 @@ def hero_win_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_contact_days(matches: DataFrame, match_players: DataFrame, path: str) -> DataFrame:
     """The daily contact summaries, written to ``path`` and read from there."""
-    return matches.sparkSession.read.parquet(store.write_table(daily_contacts(matches, match_players), path))
+    return matches.sparkSession.read.parquet(store.write_table(daily_contacts(matches, match_players, tasks_for(match_players)), path))
 
 
 def monthly_contacts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches and estimated contacts of each account by month, from stored daily summaries."""
     days = write_contact_days(T.matches(spark, base_dir), T.match_players(spark, base_dir), work_dir(spark, "contact_days"))
-    return contacts_by(days, F.trunc("day", "month").alias("month"))
+    return contacts_by(days, F.trunc("day", "month").alias("month"), tasks=tasks_for(days))

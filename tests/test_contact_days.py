@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from cograph import session
 from cograph.operators.contact_days import contacts_by
 from cograph.plans.activity import monthly_contacts_job, write_contact_days
 from cograph.sources import tables
@@ -38,3 +39,15 @@ def test_periods(spark, folder, tmp_path):
     days = write_contact_days(tables.matches(spark, base_dir), tables.match_players(spark, base_dir), str(tmp_path / "days"))
     some = contacts_by(days.where("day between '2025-01-20' and '2025-06-09'")).collect()
     assert_close({(r.account_id, 0): (r.matches, r.contacts_est) for r in some}, exact(period="0", start="2025-01-20", end="2025-06-09"))
+
+
+def test_tasks_grow_with_the_tables(spark, tmp_path, monkeypatch):
+    rows = spark.range(3000).selectExpr("id AS row_no", "id div 6 AS match_id", "id * id % 37 AS account_id", "int(id % 6) AS player_slot")
+    rows.write.parquet(str(tmp_path / "match_players.parquet"))
+    spark.range(500).selectExpr("id AS match_id", "timestamp'2025-01-01' + make_interval(0, 0, 0, int(id % 90)) AS start_time",
+                                "timestamp'2025-06-01' AS ingested_at").write.parquet(str(tmp_path / "matches.parquet"))
+    expected = sorted(map(tuple, monthly_contacts_job(spark, str(tmp_path)).collect()))
+    monkeypatch.setattr(session, "ROWS_A_TASK", 100)
+    days = write_contact_days(tables.matches(spark, str(tmp_path)), tables.match_players(spark, str(tmp_path)), str(tmp_path / "days"))
+    assert len(days.inputFiles()) > 8  # more than the session's own number of tasks
+    assert expected and sorted(map(tuple, monthly_contacts_job(spark, str(tmp_path)).collect())) == expected
