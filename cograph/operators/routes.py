@@ -38,19 +38,22 @@ def _steps(*parts: str) -> Column:
     return F.concat(*[F.col(p) if p.endswith("way") else F.array(p) for p in parts])
 
 
-def _links_that_join(near: DataFrame, far: DataFrame, links: DataFrame, plans: DataFrame) -> DataFrame:
+def _links_that_join(sides: DataFrame, links: DataFrame, plans: DataFrame) -> DataFrame:
     """(source, target, way) of the questions whose sides are joined by a link.
 
     Either each account of one side is looked up with each of the other, or the links of
     one side are followed to the other: whatever is least for the question.
     """
-    near = near.select(*ENDS, "account", F.col("way").alias("near_way")).join(plans.select(*ENDS, "plan"), ENDS)
-    far = far.select(*ENDS, F.col("account").alias("contact"), F.col("way").alias("far_way")).join(plans.select(*ENDS, "plan"), ENDS)
-    met = [near.filter("plan = 'pairs'").join(far.drop("plan"), ENDS).join(links, ["account", "contact"]),
-           near.filter("plan = 'near'").join(links, "account").join(far.drop("plan"), [*ENDS, "contact"]),
-           far.filter("plan = 'far'").join(links, "contact").join(near.drop("plan"), [*ENDS, "account"])]
-    ways = [m.select(*ENDS, _steps("far_way", "match_id", "account", "near_way").alias("way")) for m in met]
-    return reduce(DataFrame.unionAll, ways).groupBy(*ENDS).agg(F.min("way").alias("way"))
+    sides = sides.join(plans.select(*ENDS, "plan"), ENDS).select(*ENDS, "near", "account", "way", "plan")
+    near = sides.filter("near").select(*ENDS, "account", F.col("way").alias("near_way"), "plan")
+    far = sides.filter("NOT near").select(*ENDS, F.col("account").alias("contact"), F.col("way").alias("far_way"))
+    looked_up = near.filter("plan = 'pairs'").join(far, ENDS).join(links, ["account", "contact"])
+    # A link goes both ways, so one join follows those of either side.
+    others = sides.select(*ENDS, (~F.col("near")).alias("near"), F.col("account").alias("contact"), F.col("way").alias("other_way"))
+    followed = sides.filter("plan = IF(near, 'near', 'far')").join(links, "account").join(others, [*ENDS, "near", "contact"])
+    way = F.when(F.col("near"), _steps("other_way", "match_id", "account", "way")).otherwise(_steps("way", "match_id", "contact", "other_way"))
+    ways = looked_up.select(*ENDS, _steps("far_way", "match_id", "account", "near_way").alias("way")).unionAll(followed.select(*ENDS, way.alias("way")))
+    return ways.groupBy(*ENDS).agg(F.min("way").alias("way"))
 
 
 def shortest_ways(links: DataFrame, questions: DataFrame) -> DataFrame:
@@ -61,30 +64,28 @@ def shortest_ways(links: DataFrame, questions: DataFrame) -> DataFrame:
     ahead = saved(links.groupBy("account").agg(F.count(F.lit(1)).alias("ahead")), "route_contacts")
     no_steps = F.array().cast("array<bigint>").alias("way")
     open_questions = saved(questions.filter("max_depth > 0"), "route_questions")
-    near, far = (open_questions.select(*ENDS, F.col(end).alias("account"), no_steps).join(ahead, "account") for end in ENDS)
+    # The accounts of both sides; those that are ``near`` belong to the source.
+    starts = F.explode(F.array(*[F.struct(F.lit(end == "source").alias("near"), F.col(end).alias("account")) for end in ENDS]))
+    sides = open_questions.select(*ENDS, starts.alias("start"), no_steps).select(*ENDS, "start.*", "way").join(ahead, "account")
     found = [open_questions.select(*ENDS, F.lit(0).alias("hops"), no_steps).limit(0)]
     while not open_questions.isEmpty():
-        sizes = [side.groupBy(*ENDS).agg(F.count(F.lit(1)).alias(name), F.sum("ahead").alias(f"{name}_ahead"))
-                 for side, name in ((near, "near"), (far, "far"))]
+        sizes = sides.groupBy(*ENDS).agg(*[x for name, own in (("near", F.col("near")), ("far", ~F.col("near")))
+                                           for x in (F.count_if(own).alias(name), F.sum(F.when(own, F.col("ahead"))).alias(f"{name}_ahead"))])
         plan = (F.when(F.col("near") * F.col("far") <= F.least("near_ahead", "far_ahead"), "pairs")
                 .when(F.col("near_ahead") <= F.col("far_ahead"), "near").otherwise("far"))
         # A side without accounts has seen all it can reach: its question is dropped here.
-        plans = saved(open_questions.join(sizes[0], ENDS).join(sizes[1], ENDS)
+        plans = saved(open_questions.join(sizes.filter("near > 0 AND far > 0"), ENDS)
                       .select(*ENDS, "max_depth", plan.alias("plan"), (F.col("near_ahead") <= F.col("far_ahead")).alias("grow_near")), "route_plans")
         hops = len(found)
-        met = saved(_links_that_join(near, far, links, plans), "route_ways")
+        met = saved(_links_that_join(sides, links, plans), "route_ways")
         found.append(met.select(*ENDS, F.lit(hops).alias("hops"), "way"))
         open_questions = saved(plans.filter(F.col("max_depth") > hops).join(met, ENDS, "left_anti"), "route_questions")
-
-        def grown(side: DataFrame, grows: Column, way: Column, left: DataFrame = open_questions) -> DataFrame:
-            ahead_of = side.join(left.filter(grows).select(*ENDS), ENDS).join(links, "account")
-            new = ahead_of.select(*ENDS, F.col("contact").alias("account"), way.alias("way")).groupBy(*ENDS, "account").agg(F.min("way").alias("way"))
-            kept = side.join(left.filter(~grows).select(*ENDS), ENDS)
-            return saved(new.join(ahead, "account").unionByName(kept), "route_side")
-
         if not open_questions.isEmpty():
-            near = grown(near, F.col("grow_near"), _steps("match_id", "account", "way"))
-            far = grown(far, ~F.col("grow_near"), _steps("way", "match_id", "contact"))
+            left = sides.join(open_questions.select(*ENDS, "grow_near"), ENDS)
+            way = F.when(F.col("near"), _steps("match_id", "account", "way")).otherwise(_steps("way", "match_id", "contact"))
+            grown = (left.filter("near = grow_near").join(links, "account").select(*ENDS, "near", F.col("contact").alias("account"), way.alias("way"))
+                     .groupBy(*ENDS, "near", "account").agg(F.min("way").alias("way")))
+            sides = saved(grown.join(ahead, "account").unionByName(left.filter("near != grow_near").drop("grow_near")), "route_side")
         open_questions = open_questions.select(*ENDS, "max_depth")
     return reduce(DataFrame.unionAll, found)
 

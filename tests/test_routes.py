@@ -6,7 +6,7 @@ import random
 from collections import defaultdict
 from pathlib import Path
 
-from cograph.operators.routes import answer_routes
+from cograph.operators.routes import answer_routes, shortest_ways
 from cograph.session import shared_dir
 
 
@@ -69,3 +69,20 @@ def test_distances_alone(spark):
     answers = answer_routes(edges, requests, with_paths=False)
     assert answers.columns == ["request_id", "src_account", "dst_account", "found", "hops"]
     assert {(r.request_id, r.found, r.hops) for r in answers.collect()} == {(1, True, 8), (2, False, None), (3, True, 0), (4, False, None), (5, True, 3)}
+
+
+def test_links_are_followed_from_both_sides_at_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Two stars of ten; each question asks from a centre to a leaf of the other star, or back.
+    pairs = [(c, c + i) for c in (100, 200) for i in range(1, 11)] + [(101, 201)]
+    links = spark.createDataFrame([(a, b, m) for m, pair in enumerate(pairs) for a, b in (pair, pair[::-1])], "account long, contact long, match_id long")
+    questions = spark.createDataFrame([(100, 205, 2), (205, 100, 2)], "source long, target long, max_depth int")
+    assert shortest_ways(links.mapInArrow(counted, links.schema), questions).count() == 0
+    # Once to count them, and for each hop at most once to look up pairs, once to follow and once to grow.
+    assert read.value <= (1 + 2 + 1 + 2) * 2 * len(pairs), read.value / 2 / len(pairs)
