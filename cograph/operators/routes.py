@@ -38,21 +38,26 @@ def _steps(*parts: str) -> Column:
     return F.concat(*[F.col(p) if p.endswith("way") else F.array(p) for p in parts])
 
 
+def _links_of(accounts: DataFrame, links: DataFrame) -> DataFrame:
+    """The links of ``accounts`` alone.  A stored list of them is mostly small enough to
+    filter the links where they are read, before a join has to move and sort them."""
+    return links.join(saved(accounts.select("account").distinct(), "route_accounts"), "account", "left_semi")
+
+
 def _links_that_join(sides: DataFrame, links: DataFrame, plans: DataFrame) -> DataFrame:
     """(source, target, way) of the questions whose sides are joined by a link.
 
-    Either each account of one side is looked up with each of the other, or the links of
-    one side are followed to the other: whatever is least for the question.
+    One side leads.  Either each of its accounts is looked up with each of the other side,
+    or its links are followed to the other: whatever is least for the question.
     """
-    sides = sides.join(plans.select(*ENDS, "plan"), ENDS).select(*ENDS, "near", "account", "way", "plan")
-    near = sides.filter("near").select(*ENDS, "account", F.col("way").alias("near_way"), "plan")
-    far = sides.filter("NOT near").select(*ENDS, F.col("account").alias("contact"), F.col("way").alias("far_way"))
-    looked_up = near.filter("plan = 'pairs'").join(far, ENDS).join(links, ["account", "contact"])
-    # A link goes both ways, so one join follows those of either side.
+    sides = sides.join(plans.select(*ENDS, "pairs", "near_leads"), ENDS)
+    leading = sides.filter("near = near_leads").select(*ENDS, "near", "account", "way", "pairs")
     others = sides.select(*ENDS, (~F.col("near")).alias("near"), F.col("account").alias("contact"), F.col("way").alias("other_way"))
-    followed = sides.filter("plan = IF(near, 'near', 'far')").join(links, "account").join(others, [*ENDS, "near", "contact"])
+    links = _links_of(leading, links)
+    looked_up = leading.filter("pairs").join(others, [*ENDS, "near"]).join(links, ["account", "contact"])
+    followed = leading.filter("NOT pairs").join(links, "account").join(others, [*ENDS, "near", "contact"])
     way = F.when(F.col("near"), _steps("other_way", "match_id", "account", "way")).otherwise(_steps("way", "match_id", "contact", "other_way"))
-    ways = looked_up.select(*ENDS, _steps("far_way", "match_id", "account", "near_way").alias("way")).unionAll(followed.select(*ENDS, way.alias("way")))
+    ways = looked_up.select(*ENDS, way.alias("way")).unionAll(followed.select(*ENDS, way.alias("way")))
     return ways.groupBy(*ENDS).agg(F.min("way").alias("way"))
 
 
@@ -71,11 +76,13 @@ def shortest_ways(links: DataFrame, questions: DataFrame) -> DataFrame:
     while not open_questions.isEmpty():
         sizes = sides.groupBy(*ENDS).agg(*[x for name, own in (("near", F.col("near")), ("far", ~F.col("near")))
                                            for x in (F.count_if(own).alias(name), F.sum(F.when(own, F.col("ahead"))).alias(f"{name}_ahead"))])
-        plan = (F.when(F.col("near") * F.col("far") <= F.least("near_ahead", "far_ahead"), "pairs")
-                .when(F.col("near_ahead") <= F.col("far_ahead"), "near").otherwise("far"))
+        pairs = F.col("near") * F.col("far") <= F.least("near_ahead", "far_ahead")
+        # Of pairs, the accounts of the smaller side lead, so that fewer links are read.
+        near_leads = F.when(pairs, F.col("near") <= F.col("far")).otherwise(F.col("near_ahead") <= F.col("far_ahead"))
         # A side without accounts has seen all it can reach: its question is dropped here.
         plans = saved(open_questions.join(sizes.filter("near > 0 AND far > 0"), ENDS)
-                      .select(*ENDS, "max_depth", plan.alias("plan"), (F.col("near_ahead") <= F.col("far_ahead")).alias("grow_near")), "route_plans")
+                      .select(*ENDS, "max_depth", pairs.alias("pairs"), near_leads.alias("near_leads"),
+                              (F.col("near_ahead") <= F.col("far_ahead")).alias("grow_near")), "route_plans")
         hops = len(found)
         met = saved(_links_that_join(sides, links, plans), "route_ways")
         found.append(met.select(*ENDS, F.lit(hops).alias("hops"), "way"))
@@ -83,7 +90,8 @@ def shortest_ways(links: DataFrame, questions: DataFrame) -> DataFrame:
         if not open_questions.isEmpty():
             left = sides.join(open_questions.select(*ENDS, "grow_near"), ENDS)
             way = F.when(F.col("near"), _steps("match_id", "account", "way")).otherwise(_steps("way", "match_id", "contact"))
-            grown = (left.filter("near = grow_near").join(links, "account").select(*ENDS, "near", F.col("contact").alias("account"), way.alias("way"))
+            growing = left.filter("near = grow_near")
+            grown = (growing.join(_links_of(growing, links), "account").select(*ENDS, "near", F.col("contact").alias("account"), way.alias("way"))
                      .groupBy(*ENDS, "near", "account").agg(F.min("way").alias("way")))
             sides = saved(grown.join(ahead, "account").unionByName(left.filter("near != grow_near").drop("grow_near")), "route_side")
         open_questions = open_questions.select(*ENDS, "max_depth")

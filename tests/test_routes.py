@@ -46,9 +46,9 @@ def test_paths(spark):
         assert (got.found, got.hops, got.path and [n.id for n in got.path]) == (path is not None, path and len(path) // 2, path), asked[i]
 
 
-def rows_kept(spark):
-    """Rows that searches have stored so far for the sides of their questions."""
-    kept = Path(shared_dir(spark).removeprefix("file:")) / "route_side"
+def rows_kept(spark, table="route_side"):
+    """Rows that searches have stored so far in a table, by default for the sides of their questions."""
+    kept = Path(shared_dir(spark).removeprefix("file:")) / table
     return sum(spark.read.parquet(str(p)).count() for p in kept.iterdir()) if kept.exists() else 0
 
 
@@ -86,3 +86,13 @@ def test_links_are_followed_from_both_sides_at_once(spark):
     assert shortest_ways(links.mapInArrow(counted, links.schema), questions).count() == 0
     # Once to count them, and for each hop at most once to look up pairs, once to follow and once to grow.
     assert read.value <= (1 + 2 + 1 + 2) * 2 * len(pairs), read.value / 2 / len(pairs)
+
+
+def test_only_links_of_accounts_on_the_way_are_used(spark):
+    # 300 accounts that all played with one other.  Each of 1 to 3 hops looks at one end
+    # of the question, and each but the last grows one.
+    edges = spark.createDataFrame([(m, a) for m in range(1, 301) for a in (1000, m)] + [(400, 300), (400, 301)], "match_id long, account_id long")
+    requests = spark.createDataFrame([(1, 1, 301, 3)], "request_id long, src_account long, dst_account long, max_depth int")
+    before = rows_kept(spark, "route_accounts")
+    assert [n.id for n in answer_routes(edges, requests).first().path] == [1, 1, 1000, 300, 300, 400, 301]
+    assert 0 < rows_kept(spark, "route_accounts") - before <= 5
